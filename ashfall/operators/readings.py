@@ -113,6 +113,20 @@ def normalize_monitors(features: DataFrame, spec: FeedSpec, keep: list[str] | No
         scope = rows.where(F.col("feed").isin(*spec.default_feeds)) if spec.default_feeds else rows
         presence = snapshot_key_presence(scope, list(defaults))
         rows = rows.join(presence, "snapshot_id", "left")
+    return _project(rows, spec, keep or [], with_defaults=bool(defaults))
+
+
+def normalize_rows(features: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
+    """Row-local normalisation: no de-duplication and no per-snapshot defaults.
+
+    For streams, where a snapshot may be split across batches; columns that
+    need a per-snapshot default come out as reported.
+    """
+    return _project(features.where(F.col("feed").isin(*spec.feeds)), spec, keep or [], with_defaults=False)
+
+
+def _project(rows: DataFrame, spec: FeedSpec, keep: list[str], with_defaults: bool) -> DataFrame:
+    defaults = spec.snapshot_defaults if with_defaults else {}
     extras = []
     for key, out in spec.extra_fields:
         value = prop(key)
@@ -125,7 +139,6 @@ def normalize_monitors(features: DataFrame, spec: FeedSpec, keep: list[str] | No
     ts = parse_instant(prop("lastValidUTCTime"))
     if spec.shift_hours:
         ts = shift_hours(ts, spec.shift_hours)
-    keep = keep or []
     out = rows.select(
         *[F.col(c) for c in keep],
         "snapshot_id", "feature_pos", "fetched_at",

@@ -62,34 +62,32 @@ def _shape(rows: DataFrame) -> DataFrame:
             .withColumn("local_ts", wall_clock("utc_ts", "timezone")))
 
 
-def _with_overrides(spark: SparkSession, tables_dir: str, rows: DataFrame, status: bool,
-                    names: bool) -> DataFrame:
-    if not (status or names):
-        return rows
-    lookup = override_lookup(read_table(spark, tables_dir, "sensor_outliers"),
-                             read_table(spark, tables_dir, "name_overrides"))
+def _with_overrides(rows: DataFrame, lookup: DataFrame, status: bool, names: bool) -> DataFrame:
     joined = rows.join(lookup, "unit_id", "left")
     if status:
         joined = joined.withColumn("status", F.coalesce("override_status", "status").cast("int"))
     return joined.drop("override_status") if names else joined.drop("override_status", "location_name")
 
 
-def history_source(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """snapshot_id plus the history columns of every source snapshot of ``table``."""
+def build_history_source(table: str, features: DataFrame | None, purple: DataFrame | None,
+                         lookup: DataFrame | None) -> DataFrame:
+    """snapshot_id plus the history columns of every source snapshot of ``table``.
+
+    ``features`` are monitor feature rows, ``purple`` PurpleAir CSV rows and
+    ``lookup`` the per-unit overrides (``incidents.override_lookup``).
+    """
     spec = TABLES_BY_NAME[table]
-    features = read_table(spark, tables_dir, "monitor_features")
     if table == "purple_air":
-        rows = purple_air_rows(read_table(spark, tables_dir, "purple_rows"))
-        rows = _with_overrides(spark, tables_dir, rows, status=True, names=True)
+        rows = _with_overrides(purple_air_rows(purple), lookup, status=True, names=True)
     elif table in ("permanent_monitors", "airnow_sensors"):
         rows = normalize_monitors(features, AIRNOW)
         sensor = F.col("device_type") == "Sensor"
         route = (F.col("deployment_type") != "Temporary") & (sensor if table == "airnow_sensors" else ~sensor)
         rows = rows.where(route)
         if table == "airnow_sensors":
-            rows = _with_overrides(spark, tables_dir, rows.withColumn("provider", F.lit("AirNow")), True, False)
+            rows = _with_overrides(rows.withColumn("provider", F.lit("AirNow")), lookup, True, False)
     elif table == "clarity_sensors":
-        rows = _with_overrides(spark, tables_dir, normalize_monitors(features, CLARITY), True, False)
+        rows = _with_overrides(normalize_monitors(features, CLARITY), lookup, True, False)
     elif table == "mobile_monitors":
         rows = normalize_monitors(features, MOBILE, keep=["feed"]).withColumn("provider", F.upper("feed"))
     else:
@@ -97,6 +95,18 @@ def history_source(spark: SparkSession, tables_dir: str, table: str) -> DataFram
     return _shape(rows).select("snapshot_id", *spec.columns)
 
 
+def unit_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return override_lookup(read_table(spark, tables_dir, "sensor_outliers"),
+                           read_table(spark, tables_dir, "name_overrides"))
+
+
+def history_source(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Source rows of ``table`` read from the input tables in ``tables_dir``."""
+    features = read_table(spark, tables_dir, "monitor_features") if table != "purple_air" else None
+    purple = read_table(spark, tables_dir, "purple_rows") if table == "purple_air" else None
+    return build_history_source(table, features, purple, unit_lookup(spark, tables_dir))
+
+
 def stored_history(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     spec = TABLES_BY_NAME[table]
     return (read_table(spark, tables_dir, "reading_history").where(F.col("history_table") == table)
@@ -242,57 +252,59 @@ def read_progress(spark: SparkSession, store: str, table: str) -> dict | None:
     return json.loads(text) if text else None
 
 
+def commit_table_step(spark: SparkSession, store: str, table: str, tables_dir: str, pending: DataFrame,
+                      stamp: Column, stop_after: str | None = None) -> dict:
+    """Merge ``pending`` source snapshots beyond the table's progress and commit the result.
+
+    The merge result is written once into fresh folders (history version,
+    changelog rows, counts); then one progress record, swapped in
+    atomically, names that version, the last merged snapshot and every
+    committed changelog folder.  Nothing is visible before the swap and
+    nothing is overwritten, so an interrupted attempt is simply never named.
+    """
+    spec = TABLES_BY_NAME[table]
+    progress = read_progress(spark, store, table)
+    if progress is None:
+        stored = stored_history(spark, tables_dir, table)
+    else:
+        stored = spark.read.parquet(progress["version"])
+        pending = pending.where(F.col("snapshot_id") > F.lit(progress["through_snapshot"]))
+    through = pending.agg(F.max("snapshot_id")).first()[0]
+    if through is None:
+        return progress or {}
+    attempt = f"through={through}/{uuid.uuid4().hex}"
+    result = merge(stored, pending, list(spec.columns), stamp)
+    version = f"{store}/history/{table}/{attempt}"
+    result.history.drop("last_snapshot_id").write.mode("errorifexists").parquet(version)
+    if stop_after == f"{table}:staged":
+        raise SyncStopped(stop_after)
+    log_dir = f"{store}/changelog/{table}/{attempt}"
+    counts_dir = f"{store}/counts/{table}/{attempt}"
+    result.changelog.write.mode("errorifexists").parquet(log_dir)
+    result.counts.write.mode("errorifexists").parquet(counts_dir)
+    if stop_after == f"{table}:logged":
+        raise SyncStopped(stop_after)
+    previous = progress or {"changelogs": [], "counts": []}
+    record = {"through_snapshot": int(through), "version": version,
+              "changelogs": previous["changelogs"] + [log_dir], "counts": previous["counts"] + [counts_dir]}
+    _write_text_atomically(spark, _progress_path(store, table), json.dumps(record))
+    return record
+
+
 def run_history_sync(spark: SparkSession, tables_dir: str, store: str, stop_after: str | None = None,
                      run_time: dt.datetime | None = None) -> dict[str, dict]:
     """Merge all pending snapshots of the five tables into the store, one committed step per table.
 
-    Per table and attempt, the merge result is written once into fresh
-    folders: the new history version, the changelog rows and the counts.
-    Then one progress record, swapped in atomically, names that history
-    version, the last merged snapshot and every committed changelog folder.
-    Nothing is visible until the record is swapped and nothing is ever
-    overwritten, so stopping anywhere and starting again gives the result of
-    one uninterrupted run: an unfinished attempt is simply never named.
+    Stopping anywhere and starting again gives the result of one
+    uninterrupted run; a finished sync run again merges and logs nothing.
     ``stop_after`` names a step ("<table>:staged" or "<table>:logged")
     after which a ``SyncStopped`` is raised.
     """
     store = store.rstrip("/")
     stamp = F.lit(run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-    done: dict[str, dict] = {}
-    for spec in HISTORY_TABLES:
-        table = spec.name
-        progress = read_progress(spark, store, table)
-        if progress is None:
-            stored = stored_history(spark, tables_dir, table)
-            after = None
-        else:
-            stored = spark.read.parquet(progress["version"])
-            after = progress["through_snapshot"]
-        pending = history_source(spark, tables_dir, table)
-        if after is not None:
-            pending = pending.where(F.col("snapshot_id") > F.lit(after))
-        through = pending.agg(F.max("snapshot_id")).first()[0]
-        if through is None:
-            done[table] = progress or {}
-            continue
-        attempt = f"through={through}/{uuid.uuid4().hex}"
-        result = merge(stored, pending, list(spec.columns), stamp)
-        version = f"{store}/history/{table}/{attempt}"
-        result.history.drop("last_snapshot_id").write.mode("errorifexists").parquet(version)
-        if stop_after == f"{table}:staged":
-            raise SyncStopped(stop_after)
-        log_dir = f"{store}/changelog/{table}/{attempt}"
-        counts_dir = f"{store}/counts/{table}/{attempt}"
-        result.changelog.write.mode("errorifexists").parquet(log_dir)
-        result.counts.write.mode("errorifexists").parquet(counts_dir)
-        if stop_after == f"{table}:logged":
-            raise SyncStopped(stop_after)
-        previous = progress or {"changelogs": [], "counts": []}
-        record = {"through_snapshot": int(through), "version": version,
-                  "changelogs": previous["changelogs"] + [log_dir], "counts": previous["counts"] + [counts_dir]}
-        _write_text_atomically(spark, _progress_path(store, table), json.dumps(record))
-        done[table] = record
-    return done
+    return {spec.name: commit_table_step(spark, store, spec.name, tables_dir,
+                                         history_source(spark, tables_dir, spec.name), stamp, stop_after)
+            for spec in HISTORY_TABLES}
 
 
 def stored_changelog(spark: SparkSession, store: str) -> DataFrame | None:
