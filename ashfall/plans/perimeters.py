@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..operators.perimeters import dissolve, simplify_coords
+from ..session import ship_package
 from ..sinks.tables import replace_table
 from ..sources.tables import read_table
 
@@ -70,6 +71,7 @@ def fire_perimeters(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen = chosen_fires(pieces)
     union = _dissolved(pieces.join(chosen.select("fire_id"), "fire_id", "left_semi"))
     b = G.bounds("_union")
+    ship_package(spark)
     simplified = F.from_json(simplify_coords("_union_json"), G.MULTIPOLYGON_TYPE)
     return (chosen.join(union, "fire_id", "left")
             .select("fire_id", *ATTRIBUTES,
@@ -88,6 +90,7 @@ def perimeter_simplify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dissolved fire simplified with tolerance 0.00001, with vertex counts and areas before and after."""
     pieces = _pieces(spark, tables_dir).where(F.col("fire_id").isNotNull())
     union = _dissolved(pieces)
+    ship_package(spark)
     simple = union.withColumn("_simple", F.from_json(simplify_coords("_union_json"), G.MULTIPOLYGON_TYPE))
     return simple.select(
         "fire_id",
