@@ -132,18 +132,18 @@ def test_merge_equals_snapshot_replay(spark, sf001, table):
     assert got_counts == counts
 
 
-def test_restarted_sync_equals_one_run_and_rerun_logs_nothing(spark, sf001, scratch_dir):
+def test_restarted_sync_equals_one_run_and_rerun_logs_nothing(spark, sf0001, scratch_dir):
     store = f"{scratch_dir}/store"
     with pytest.raises(H.SyncStopped):
-        H.run_history_sync(spark, sf001, store, stop_after="airnow_sensors:staged")
+        H.run_history_sync(spark, sf0001, store, stop_after="airnow_sensors:staged")
     with pytest.raises(H.SyncStopped):
-        H.run_history_sync(spark, sf001, store, stop_after="airnow_sensors:logged")
-    H.run_history_sync(spark, sf001, store)
+        H.run_history_sync(spark, sf0001, store, stop_after="airnow_sensors:logged")
+    H.run_history_sync(spark, sf0001, store)
     log_once = H.stored_changelog(spark, store).count()
-    H.run_history_sync(spark, sf001, store)
+    H.run_history_sync(spark, sf0001, store)
     assert H.stored_changelog(spark, store).count() == log_once
     cols = [c for c in H.ALL_COLUMNS if c != "created_at"]
-    restarted = sorted(tuple(r) for r in H.stored_sync_history(spark, sf001, store).select(cols).collect())
-    direct = sorted(tuple(r) for r in H.history_sync_all(spark, sf001).select(cols).collect())
+    restarted = sorted(tuple(r) for r in H.stored_sync_history(spark, sf0001, store).select(cols).collect())
+    direct = sorted(tuple(r) for r in H.history_sync_all(spark, sf0001).select(cols).collect())
     assert restarted == direct
-    assert log_once == H.history_changelog(spark, sf001).count()
+    assert log_once == H.history_changelog(spark, sf0001).count()
