@@ -47,31 +47,35 @@ def tracked_differs(prev: Column) -> Column:
 def screen_snapshots(source: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split source rows into accepted keyed rows and a per-snapshot screening summary.
 
-    Exact repeats count once.  Returns (accepted rows, summary with
-    snapshot_id, set_aside, rejected).
+    Exact repeats count once.  A (snapshot, key) group holds one distinct row
+    exactly when its smallest and largest whole-row values are equal, so one
+    aggregate (combined map-side) both de-duplicates and detects repeated
+    keys.  Returns (accepted rows, summary with snapshot_id, set_aside, rejected).
     """
-    rows = source.select("snapshot_id", *columns).dropDuplicates()
     keyed = F.col("unit_id").isNotNull() & F.col("utc_ts").isNotNull()
-    per_key = (rows.where(keyed)
+    row = F.struct(*[c for c in columns if c not in KEY])
+    per_key = (source.where(keyed)
                .groupBy("snapshot_id", *KEY)
-               .agg(F.count(F.lit(1)).alias("_versions"),
-                    F.any_value(F.struct(*[c for c in columns if c not in KEY])).alias("_row")))
-    per_snapshot_keys = per_key.groupBy("snapshot_id").agg((F.max("_versions") > 1).alias("rejected"))
-    set_aside = (rows.groupBy("snapshot_id")
-                 .agg(F.count(F.when(~keyed, 1)).alias("set_aside")))
-    summary = (set_aside.join(per_snapshot_keys, "snapshot_id", "left")
-               .select("snapshot_id", "set_aside", F.coalesce("rejected", F.lit(False)).alias("rejected")))
+               .agg(F.min(row).alias("_row"), F.max(row).alias("_last")))
+    per_snapshot_keys = (per_key.groupBy("snapshot_id")
+                         .agg(F.bool_or(~F.col("_row").eqNullSafe(F.col("_last"))).alias("rejected")))
+    set_aside = (source.where(~keyed).select("snapshot_id", *columns).dropDuplicates()
+                 .groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("set_aside")))
+    summary = (per_snapshot_keys.join(set_aside, "snapshot_id", "full_outer")
+               .select("snapshot_id", F.coalesce("set_aside", F.lit(0)).cast("long").alias("set_aside"),
+                       F.coalesce("rejected", F.lit(False)).alias("rejected")))
     accepted = (per_key.join(per_snapshot_keys.where(~F.col("rejected")), "snapshot_id", "left_semi")
                 .select("snapshot_id", *KEY, "_row.*"))
     return accepted, summary
 
 
-def merge(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: Column) -> MergeResult:
-    """Replay every snapshot in ``source`` (snapshot_id order) into ``stored``.
+def label_events(stored: DataFrame, source: DataFrame, columns: list[str],
+                 merged_at: Column) -> tuple[DataFrame, DataFrame]:
+    """Every key's events (stored row, then accepted snapshot rows) labelled with their outcome.
 
-    ``stored`` holds ``columns`` plus ``created_at``; ``source`` holds
-    ``snapshot_id`` plus ``columns``.  ``merged_at`` stamps inserted and
-    replaced rows.
+    Returns (labelled events, per-snapshot screening summary).  The labelled
+    events carry ``action`` (stored, insert, update, unchanged) and ``_prev``
+    (the previous event's tracked values); everything else is derived from them.
     """
     accepted, summary = screen_snapshots(source, columns)
     payload = [c for c in columns if c not in KEY]
@@ -88,7 +92,14 @@ def merge(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: C
                             F.when(F.col("snapshot_id").isNull(), F.lit("stored"))
                             .when(F.col("_first"), F.lit("insert"))
                             .when(tracked_differs(F.col("_prev")), F.lit("update"))
-                            .otherwise(F.lit("unchanged"))))
+                            .otherwise(F.lit("unchanged")))
+                .drop("_first"))
+    return labelled, summary
+
+
+def results_from(labelled: DataFrame, summary: DataFrame, columns: list[str]) -> MergeResult:
+    """Final history, changelog and counts of labelled events (see ``label_events``)."""
+    payload = [c for c in columns if c not in KEY]
     effective = F.col("action").isin("stored", "insert", "update")
     history = (labelled.groupBy(*KEY)
                .agg(F.max_by(F.struct(*payload, "created_at", F.col("snapshot_id").alias("last_snapshot_id")),
@@ -111,3 +122,14 @@ def merge(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: C
                         for n in ("inserted", "updated", "unchanged")],
                       F.col("set_aside").cast("long").alias("set_aside"), "rejected"))
     return MergeResult(history=history, changelog=changelog, counts=counts)
+
+
+def merge(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: Column) -> MergeResult:
+    """Replay every snapshot in ``source`` (snapshot_id order) into ``stored``.
+
+    ``stored`` holds ``columns`` plus ``created_at``; ``source`` holds
+    ``snapshot_id`` plus ``columns``.  ``merged_at`` stamps inserted and
+    replaced rows.
+    """
+    labelled, summary = label_events(stored, source, columns, merged_at)
+    return results_from(labelled, summary, columns)

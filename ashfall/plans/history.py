@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import aqi_category, nan_to_null, round_half_away, wall_clock
-from ..operators.history import MergeResult, merge
+from ..operators.history import MergeResult, label_events, merge, results_from
 from ..operators.readings import AIRNOW, CLARITY, MOBILE, normalize_monitors, purple_air_rows
 from ..sinks.tables import _read_text, _write_text_atomically
 from ..sources.tables import SCHEMAS, read_table
@@ -273,7 +273,13 @@ def commit_table_step(spark: SparkSession, store: str, table: str, tables_dir: s
     if through is None:
         return progress or {}
     attempt = f"through={through}/{uuid.uuid4().hex}"
-    result = merge(stored, pending, list(spec.columns), stamp)
+    # label the events once and stage them: history, changelog and counts are all read from the staged copy
+    labelled, summary = label_events(stored, pending, list(spec.columns), stamp)
+    staged = f"{store}/staging/{table}/{attempt}"
+    labelled.write.mode("errorifexists").parquet(f"{staged}/events")
+    summary.write.mode("errorifexists").parquet(f"{staged}/summary")
+    result = results_from(spark.read.parquet(f"{staged}/events"), spark.read.parquet(f"{staged}/summary"),
+                          list(spec.columns))
     version = f"{store}/history/{table}/{attempt}"
     result.history.drop("last_snapshot_id").write.mode("errorifexists").parquet(version)
     if stop_after == f"{table}:staged":
