@@ -22,8 +22,8 @@ OLD = dt.datetime(2025, 6, 1)
 NOW = dt.datetime(2025, 8, 1)
 
 
-@pytest.fixture(scope="module")
-def outcome(spark):
+@pytest.fixture(scope="module", params=["whole keys", "keys split by snapshot range"])
+def outcome(spark, request):
     stored = spark.createDataFrame([
         ("a", H1, None, 5.0, 0, "A", OLD),    # null -> value: update
         ("b", H1, 3.0, 3.0, 0, "B", OLD),     # only site_name changes: untouched
@@ -42,7 +42,8 @@ def outcome(spark):
         (2, "a", H1, 9.0, 9.0, 0, "never"),
         (3, "e", H1, 2.0, 2.0, 0, "E back"),
     ], SOURCE_DDL)
-    return merge(stored, source, COLUMNS, F.lit(NOW).cast("timestamp"))
+    split = {} if request.param == "whole keys" else {"hot_key_events": 0, "hot_key_sample": 1.0, "range_parts": 2}
+    return merge(stored, source, COLUMNS, F.lit(NOW).cast("timestamp"), **split)
 
 
 def test_final_history(outcome):
@@ -109,14 +110,18 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("table", ["mobile_monitors", "purple_air"])
-def test_merge_equals_snapshot_replay(spark, sf001, table):
+@pytest.mark.parametrize("table, split", [
+    ("mobile_monitors", {}),
+    ("purple_air", {}),
+    ("mobile_monitors", {"hot_key_events": 3, "hot_key_sample": 1.0, "range_parts": 5}),
+])
+def test_merge_equals_snapshot_replay(spark, sf001, table, split):
     spec = H.TABLES_BY_NAME[table]
     cols = list(spec.columns)
     source = H.history_source(spark, sf001, table)
     stored = H.stored_history(spark, sf001, table)
     state, log, counts = replay(_rows(source), _rows(stored), cols)
-    result = H.merge_table(spark, sf001, table)
+    result = merge(stored, source, cols, F.current_timestamp(), **split)
     got = {(r.unit_id, r.utc_ts): r.asDict() for r in result.history.collect()}
     assert set(got) == set(state)
     for k, expected in state.items():
