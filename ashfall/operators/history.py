@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .scans import last_before
+
 KEY = ["unit_id", "utc_ts"]
 TRACKED = ["raw_pm25", "nowcast", "status"]
 
@@ -69,43 +71,15 @@ def screen_snapshots(source: DataFrame, columns: list[str]) -> tuple[DataFrame,
     return accepted, summary
 
 
-# A key with more events than this (estimated from a sample) has its events split into snapshot ranges.
-HOT_KEY_EVENTS = 100_000
-HOT_KEY_SAMPLE = 0.01
-RANGE_PARTS = 64
-
-
-def _hot_keys(events: DataFrame, hot_key_events: int, sample: float, range_parts: int) -> DataFrame:
-    """Keys whose sampled event count suggests more than ``hot_key_events`` events, with a range width.
-
-    A split key's snapshot ids are cut into ``range_parts`` equal-width
-    ranges between the smallest and largest sampled id (ids outside fall
-    into the end ranges).  The sample only decides how keys are cut, never
-    what the result is.
-    """
-    keyed = events.select(*KEY, "snapshot_id").where(F.col("snapshot_id").isNotNull())
-    sampled = keyed.sample(fraction=sample, seed=17) if sample < 1.0 else keyed
-    return (sampled.groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("snapshot_id").alias("_lo"), F.max("snapshot_id").alias("_hi"))
-            .where(F.col("_n") > F.lit(hot_key_events * sample))
-            .select(*KEY, "_lo", F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(range_parts)))
-                    .cast("long").alias("_width")))
-
-
 def label_events(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: Column,
-                 hot_key_events: int = HOT_KEY_EVENTS, hot_key_sample: float = HOT_KEY_SAMPLE,
-                 range_parts: int = RANGE_PARTS) -> tuple[DataFrame, DataFrame]:
+                 **split) -> tuple[DataFrame, DataFrame]:
     """Every key's events (stored row, then accepted snapshot rows) labelled with their outcome.
 
     Returns (labelled events, per-snapshot screening summary).  The labelled
     events carry ``action`` (stored, insert, update, unchanged) and ``_prev``
     (the previous event's tracked values); everything else is derived from them.
-
-    Each event needs only its predecessor, so a key with very many events is
-    split into snapshot-id ranges: the ``lag`` runs inside each range in
-    parallel, and the first event of a range takes its predecessor from the
-    last event of the previous non-empty range, found on one summary row
-    per (key, range).  Ordinary keys stay in a single range.
+    The previous event comes from ``scans.last_before``, which spreads a key
+    with very many events over snapshot ranges (``split`` tunes it).
     """
     accepted, summary = screen_snapshots(source, columns)
     payload = [c for c in columns if c not in KEY]
@@ -113,32 +87,15 @@ def label_events(stored: DataFrame, source: DataFrame, columns: list[str], merge
                             F.lit(None).cast("long").alias("snapshot_id"))
               .unionByName(accepted.select(*KEY, *payload, merged_at.alias("created_at"), "snapshot_id")))
     sid = F.col("snapshot_id")
-    # range 0 holds the stored row; a split key's snapshot rows go to ranges 1..range_parts by id
-    cut = F.least(F.greatest(F.floor((sid - F.col("_lo")) / F.col("_width")), F.lit(0)), F.lit(range_parts - 1)) + 1
-    events = (events.join(_hot_keys(events, hot_key_events, hot_key_sample, range_parts), KEY, "left")
-              .withColumn("_hot", F.col("_width").isNotNull())
-              .withColumn("_part", F.when(F.col("_hot") & sid.isNotNull(), cut).otherwise(F.lit(0)).cast("long"))
-              .drop("_lo", "_width"))
     tracked = F.struct(*[F.col(c) for c in TRACKED])
-    # stored row first (null sorts first), then snapshots in arrival order
-    in_part = Window.partitionBy(*KEY, "_part").orderBy(sid.asc_nulls_first())
-    events = (events.withColumn("_local_prev", F.lag(tracked, 1).over(in_part))
-              .withColumn("_local_first", F.row_number().over(in_part) == 1))
-    part_last = (events.where("_hot").groupBy(*KEY, "_part")
-                 .agg(F.max_by(tracked, F.coalesce(sid, F.lit(-1))).alias("_last")))
-    before = (part_last.withColumn("_before", F.lag("_last", 1).over(Window.partitionBy(*KEY).orderBy("_part")))
-              .select(*KEY, "_part", "_before"))
-    events = events.join(before, [*KEY, "_part"], "left")
-    prev = F.when(F.col("_local_first"), F.col("_before")).otherwise(F.col("_local_prev"))
-    first = F.col("_local_first") & F.col("_before").isNull()
-    labelled = (events
-                .withColumn("_prev", prev)
-                .withColumn("action",
-                            F.when(sid.isNull(), F.lit("stored"))
-                            .when(first, F.lit("insert"))
-                            .when(tracked_differs(F.col("_prev")), F.lit("update"))
-                            .otherwise(F.lit("unchanged")))
-                .drop("_local_prev", "_local_first", "_before"))
+    # the stored row sorts first (null snapshot), then snapshots in arrival order
+    scanned = last_before(events, KEY, [sid], sid, {"_prev": tracked}, **split)
+    labelled = scanned.withColumn(
+        "action",
+        F.when(sid.isNull(), F.lit("stored"))
+        .when(F.col("_prev").isNull(), F.lit("insert"))
+        .when(tracked_differs(F.col("_prev")), F.lit("update"))
+        .otherwise(F.lit("unchanged")))
     return labelled, summary
 
 
@@ -176,7 +133,8 @@ def merge(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: C
 
     ``stored`` holds ``columns`` plus ``created_at``; ``source`` holds
     ``snapshot_id`` plus ``columns``.  ``merged_at`` stamps inserted and
-    replaced rows.  ``split`` passes the hot-key settings to ``label_events``.
+    replaced rows.  ``split`` passes hot-key settings (hot_rows, sample,
+    parts) to ``scans.last_before``.
     """
     labelled, summary = label_events(stored, source, columns, merged_at, **split)
     return results_from(labelled, summary, columns)

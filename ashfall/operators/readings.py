@@ -73,13 +73,45 @@ ALL_MONITORS = FeedSpec(feeds=("airnow", "clarity", "airsis", "wrcc"), extra_fie
                         snapshot_defaults={"deploymentType": "Temporary"}, default_feeds=("airsis", "wrcc"))
 
 
+# Feature properties the jobs read, as the scalar columns ``flatten_features`` gives them.
+PROPERTY_COLUMNS = {
+    "monitorID": "p_monitor_id",
+    "lastValidUTCTime": "p_last_valid_utc_time",
+    "timezone": "p_timezone",
+    "PM2.5_1hr": "p_pm25_1hr",
+    "PM2.5_nowcast": "p_pm25_nowcast",
+    "siteName": "p_site_name",
+    "deploymentType": "p_deployment_type",
+    "deviceType": "p_device_type",
+    "instrumentDescription": "p_instrument_description",
+    "AQSID": "p_aqsid",
+    "fullAQSID": "p_full_aqsid",
+}
+# Keys whose mere presence in a feature matters (per-snapshot defaults).
+PRESENCE_KEYS = ["deploymentType"]
+
+
+def flatten_features(features: DataFrame) -> DataFrame:
+    """Feature rows with the properties the jobs read pulled out of the map as text columns.
+
+    Scalar columns keep later grouping and de-duplication on hash aggregates;
+    a map column would force sort-based aggregation.
+    """
+    props = F.col("properties")
+    return features.select(
+        "snapshot_id", "feed", "fetched_at", "feature_pos", "coordinates",
+        *[props.getItem(k).alias(c) for k, c in PROPERTY_COLUMNS.items()],
+        *[F.map_contains_key(props, F.lit(k)).alias(f"_has_key_{k}") for k in PRESENCE_KEYS])
+
+
 def distinct_features(features: DataFrame) -> DataFrame:
-    """Drop exact repeats: rows equal in (snapshot_id, feature_pos) are copies."""
-    return features.dropDuplicates(["snapshot_id", "feature_pos"])
+    """Flattened feature rows with exact repeats dropped (equal (snapshot_id, feature_pos) means a copy)."""
+    return flatten_features(features).distinct()
 
 
 def prop(name: str) -> Column:
-    return F.col("properties").getItem(name)
+    """A feature property of a flattened feature row."""
+    return F.col(PROPERTY_COLUMNS[name])
 
 
 def concentration(name: str, clamp: bool) -> Column:
@@ -97,7 +129,7 @@ def enrich(df: DataFrame, as_of: Column | str = "fetched_at") -> DataFrame:
 
 def snapshot_key_presence(features: DataFrame, keys: list[str]) -> DataFrame:
     """Per snapshot, whether any feature carries each key (a present null counts)."""
-    aggs = [F.bool_or(F.map_contains_key("properties", k)).alias(f"_has_{k}") for k in keys]
+    aggs = [F.bool_or(F.col(f"_has_key_{k}")).alias(f"_has_{k}") for k in keys]
     return features.groupBy("snapshot_id").agg(*aggs)
 
 
@@ -122,7 +154,8 @@ def normalize_rows(features: DataFrame, spec: FeedSpec, keep: list[str] | None =
     For streams, where a snapshot may be split across batches; columns that
     need a per-snapshot default come out as reported.
     """
-    return _project(features.where(F.col("feed").isin(*spec.feeds)), spec, keep or [], with_defaults=False)
+    rows = flatten_features(features.where(F.col("feed").isin(*spec.feeds)))
+    return _project(rows, spec, keep or [], with_defaults=False)
 
 
 def _project(rows: DataFrame, spec: FeedSpec, keep: list[str], with_defaults: bool) -> DataFrame:

@@ -90,7 +90,8 @@ def feed_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_feature = (_features(spark, tables_dir)
                    .groupBy("feed", "snapshot_id", "feature_pos")
                    .agg(F.count(F.lit(1)).alias("copies"),
-                        F.max(prop("lastValidUTCTime").isNotNull().cast("int")).alias("timed")))
+                        F.max(F.col("properties").getItem("lastValidUTCTime").isNotNull().cast("int"))
+                        .alias("timed")))
     return (per_feature.groupBy("feed", "snapshot_id")
             .agg(F.sum("copies").cast("long").alias("rows_in"),
                  (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeats_removed"),

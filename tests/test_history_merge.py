@@ -42,7 +42,7 @@ def outcome(spark, request):
         (2, "a", H1, 9.0, 9.0, 0, "never"),
         (3, "e", H1, 2.0, 2.0, 0, "E back"),
     ], SOURCE_DDL)
-    split = {} if request.param == "whole keys" else {"hot_key_events": 0, "hot_key_sample": 1.0, "range_parts": 2}
+    split = {} if request.param == "whole keys" else {"hot_rows": 0, "sample": 1.0, "parts": 2}
     return merge(stored, source, COLUMNS, F.lit(NOW).cast("timestamp"), **split)
 
 
@@ -113,7 +113,7 @@ def _rows(df):
 @pytest.mark.parametrize("table, split", [
     ("mobile_monitors", {}),
     ("purple_air", {}),
-    ("mobile_monitors", {"hot_key_events": 3, "hot_key_sample": 1.0, "range_parts": 5}),
+    ("mobile_monitors", {"hot_rows": 3, "sample": 1.0, "parts": 5}),
 ])
 def test_merge_equals_snapshot_replay(spark, sf001, table, split):
     spec = H.TABLES_BY_NAME[table]

@@ -152,3 +152,13 @@ def test_detections_defaults_rounding_and_latest(spark, feed_dir):
 def test_current_detections_skip_broken_payload(spark, feed_dir):
     current = detections.current_detections(detections.fire_payloads(spark, feed_dir)).collect()
     assert {r.payload_id for r in current} == {11}
+
+
+def test_policy_with_every_source_key_split_into_ranges(spark, sf001):
+    from ashfall.operators.plume_policy import apply_policy
+
+    runs = plumes.run_summaries(plumes.smoke_payloads(spark, sf001))
+    whole = sorted(tuple(r) for r in apply_policy(runs).drop("modification_time").collect())
+    split = sorted(tuple(r) for r in apply_policy(runs, hot_rows=0, sample=1.0, parts=3)
+                   .drop("modification_time").collect())
+    assert whole == split
