@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions import aqi_category, nan_to_null, round_half_away, wall_clock
 from ..operators.history import MergeResult, label_events, merge, results_from
 from ..operators.readings import AIRNOW, CLARITY, MOBILE, normalize_monitors, purple_air_rows
-from ..sinks.tables import _read_text, _write_text_atomically
+from ..sinks.tables import read_text_file, write_text_atomically
 from ..sources.tables import SCHEMAS, read_table
 from .incidents import override_lookup
 
@@ -248,7 +248,7 @@ def _progress_path(store: str, table: str) -> str:
 
 
 def read_progress(spark: SparkSession, store: str, table: str) -> dict | None:
-    text = _read_text(spark, _progress_path(store, table))
+    text = read_text_file(spark, _progress_path(store, table))
     return json.loads(text) if text else None
 
 
@@ -293,7 +293,7 @@ def commit_table_step(spark: SparkSession, store: str, table: str, tables_dir: s
     previous = progress or {"changelogs": [], "counts": []}
     record = {"through_snapshot": int(through), "version": version,
               "changelogs": previous["changelogs"] + [log_dir], "counts": previous["counts"] + [counts_dir]}
-    _write_text_atomically(spark, _progress_path(store, table), json.dumps(record))
+    write_text_atomically(spark, _progress_path(store, table), json.dumps(record))
     return record
 
 
