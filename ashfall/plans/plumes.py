@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import dated_key, in_hour_window, iso_z, plume_time
 from ..functions import geometry as G
 from ..operators.plume_policy import DEFAULT_THRESHOLD_HOURS, apply_policy
-from ..sinks.tables import replace_table
+from ..sinks.tables import hadoop_fs, replace_table
 from ..sources.payloads import explode_features, sha256_hex, with_features
 from ..sources.tables import read_table
 
@@ -245,15 +245,29 @@ def plume_area_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plumes"), F.sum("area").alias("total_area")))
 
 
+def _append_new(df: DataFrame, path: str, key: str, partition_by: list[str], fmt: str) -> None:
+    """Append the rows whose ``key`` is not stored under ``path`` yet, so a rerun adds nothing twice."""
+    spark = df.sparkSession
+    _, jpath, fs, _ = hadoop_fs(spark, path)
+    if fs.exists(jpath):
+        stored = spark.read.format(fmt).load(path).select(key)
+        df = df.join(stored, key, "left_anti")
+    df.write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
+
+
 def run_smoke_plumes(spark: SparkSession, tables_dir: str, out_dir: str, environment: str = "dev",
                      threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> dict[str, str]:
-    """Archive raw payloads, replace the stored plumes, publish status records and metrics."""
+    """Archive raw payloads, replace the stored plumes, publish status records and metrics.
+
+    The payload archive and the dated status copies are appended by key, so
+    running again over the same payloads archives nothing twice.
+    """
     out = out_dir.rstrip("/")
     payloads = smoke_payloads(spark, tables_dir)
     archive = payloads.select(archive_key().alias("archive_key"), sha256_hex().alias("sha256_hash"), "content",
                               F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month"),
                               F.dayofmonth("fetched_at").alias("day"))
-    archive.write.mode("append").partitionBy("year", "month", "day").parquet(f"{out}/archive")
+    _append_new(archive, f"{out}/archive", "archive_key", ["year", "month", "day"], "parquet")
     status = plume_status_records(spark, tables_dir, threshold_hours)
     latest_run = (policy_runs(payloads, threshold_hours).groupBy("source_key")
                   .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")))
@@ -264,7 +278,7 @@ def run_smoke_plumes(spark: SparkSession, tables_dir: str, out_dir: str, environ
                                  f"{out}/metrics"),
     }
     dated = status.join(payloads.select("payload_id", status_archive_key().alias("status_key")), "payload_id")
-    dated.write.mode("append").partitionBy("status_key").json(f"{out}/status_archive")
+    _append_new(dated, f"{out}/status_archive", "status_key", ["status_key"], "json")
     written["archive"] = f"{out}/archive"
     written["status_archive"] = f"{out}/status_archive"
     return written
