@@ -252,8 +252,27 @@ def read_progress(spark: SparkSession, store: str, table: str) -> dict | None:
     return json.loads(text) if text else None
 
 
+# Raw input feeding each history table: (input table, feeds or None for every row).
+SOURCE_INPUT = {
+    "purple_air": ("purple_rows", None),
+    "permanent_monitors": ("monitor_features", ("airnow",)),
+    "airnow_sensors": ("monitor_features", ("airnow",)),
+    "clarity_sensors": ("monitor_features", ("clarity",)),
+    "mobile_monitors": ("monitor_features", ("airsis", "wrcc")),
+}
+
+
+def newest_input_snapshot(spark: SparkSession, tables_dir: str, table: str) -> int | None:
+    """Largest snapshot id in the raw input of ``table``: a two-column scan, not the source pipeline."""
+    name, feeds = SOURCE_INPUT[table]
+    rows = read_table(spark, tables_dir, name)
+    if feeds:
+        rows = rows.where(F.col("feed").isin(*feeds))
+    return rows.agg(F.max("snapshot_id")).first()[0]
+
+
 def commit_table_step(spark: SparkSession, store: str, table: str, tables_dir: str, pending: DataFrame,
-                      stamp: Column, stop_after: str | None = None) -> dict:
+                      stamp: Column, stop_after: str | None = None, through: int | None = None) -> dict:
     """Merge ``pending`` source snapshots beyond the table's progress and commit the result.
 
     The merge result is written once into fresh folders (history version,
@@ -269,9 +288,11 @@ def commit_table_step(spark: SparkSession, store: str, table: str, tables_dir: s
     else:
         stored = spark.read.parquet(progress["version"])
         pending = pending.where(F.col("snapshot_id") > F.lit(progress["through_snapshot"]))
-    through = pending.agg(F.max("snapshot_id")).first()[0]
     if through is None:
+        through = pending.agg(F.max("snapshot_id")).first()[0]
+    if through is None or (progress is not None and through <= progress["through_snapshot"]):
         return progress or {}
+    pending = pending.where(F.col("snapshot_id") <= F.lit(through))
     attempt = f"through={through}/{uuid.uuid4().hex}"
     # label the events once and stage them: history, changelog and counts are all read from the staged copy
     labelled, summary = label_events(stored, pending, list(spec.columns), stamp)
@@ -309,7 +330,8 @@ def run_history_sync(spark: SparkSession, tables_dir: str, store: str, stop_afte
     store = store.rstrip("/")
     stamp = F.lit(run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     return {spec.name: commit_table_step(spark, store, spec.name, tables_dir,
-                                         history_source(spark, tables_dir, spec.name), stamp, stop_after)
+                                         history_source(spark, tables_dir, spec.name), stamp, stop_after,
+                                         through=newest_input_snapshot(spark, tables_dir, spec.name))
             for spec in HISTORY_TABLES}
 
 
