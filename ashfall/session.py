@@ -60,27 +60,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``spark-submit --py-files`` would).
 
-    Needed only by the operators that run Python UDFs.  The archive is built
-    once per SparkContext under the shared work folder.
+    Needed only by the operators that run Python UDFs.  The archive is written
+    once per SparkContext below the shared work folder, through Hadoop's file
+    API, so any store that Spark can write serves.
     """
+    import io
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if sc.getLocalProperty("ashfall.shipped") == "true" or getattr(sc, "_ashfall_shipped", False):
+    if getattr(sc, "_ashfall_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "py-files")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship the ashfall package with --py-files on a cluster file system")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "ashfall.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    archive = spark._jvm.org.apache.hadoop.fs.Path(f"{new_work_dir(spark, 'py-files')}/ashfall.zip")
+    out = archive.getFileSystem(spark._jsc.hadoopConfiguration()).create(archive, True)
+    out.write(bytearray(packed.getvalue()))
+    out.close()
+    sc.addPyFile(archive.toString())
     sc._ashfall_shipped = True
