@@ -19,6 +19,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import groupby
 from pathlib import Path
@@ -26,6 +27,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,8 @@ from ..session import ship_package
 from .common import documents
 
 SPACE = "▁"
-WORDS_KEPT = 400_000
+WORDS_KEPT = 600_000
 LONGEST_KEPT = 64
-PAIRS_KEPT = 1_000_000
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -61,13 +62,17 @@ class PieceEncoder:
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             if (piece == SPACE or piece.strip(SPACE)) and self.merge(piece) == [piece]:
-                self.automaton.add_word(piece, (len(piece), i))
+                self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
+        self.usable = dict(self.automaton.items())
+        self.widest = max(map(len, self.usable))
         self.characters = {piece for piece in self.ids if len(piece) == 1}
-        self.shorter = {i: next((self.automaton.get(piece[:n]) for n in range(len(piece) - 1, 0, -1)
-                                 if piece[:n] in self.automaton), None) for piece, i in self.ids.items()}
-        self.fitting: dict[int, tuple[int, int] | None] = {}
-        self.words: dict[str, list[int]] = {}
+        self.sizes = [len(self.texts.get(i, "")) for i in range(size)]
+        self.shorter = [next((self.automaton.get(piece[:n]) for n in range(len(piece) - 1, 0, -1)
+                              if piece[:n] in self.automaton), -1) for piece in map(lambda i: self.texts.get(i, ""), range(size))]
+        self.fitting: list[dict[int, int]] = [{} for _ in range(size)]
+        self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text: best score first, ties from the left."""
@@ -99,93 +104,91 @@ class PieceEncoder:
         a, b = self.texts[left], self.texts[right]
         return self.merge(a + b) == [a, b]
 
-    def _fitting(self, before: int, option: tuple[int, int] | None) -> tuple[int, int] | None:
-        """The longest piece that may follow ``before``: ``option`` or one that begins it."""
-        if len(self.fitting) > PAIRS_KEPT:
-            self.fitting.clear()
-        key = before << 32 | option[1]
-        while option is not None and not self.compatible(before, option[1]):
-            option = self.shorter[option[1]]
-        self.fitting[key] = option
-        return option
+    def _fitting(self, before: int, option: int) -> int:
+        """The longest piece that may follow ``before``: ``option`` or one that begins it; -1 if there is none."""
+        found = option
+        while found >= 0 and not self.compatible(before, found):
+            found = self.shorter[found]
+        self.fitting[before][option] = found
+        return found
+
+    def _longest(self, text: str, at: int) -> int:
+        """The longest piece that begins at a place."""
+        size = self.automaton.longest_prefix(text[at:at + self.widest])
+        while (found := self.usable.get(text[at:at + size])) is None:
+            size -= 1
+        return found
 
     def _backtrack(self, text: str) -> list[int]:
         """Ids of a stretch whose characters all have pieces."""
-        end = len(text)
-        longest: list[tuple[int, int] | None] = [None] * end
-        for last, match in self.automaton.iter(text):
-            longest[last + 1 - match[0]] = match  # at each start, shorter pieces end first
-        failed = bytearray(end // 8 + 1)
-        fitting, ids, at, before = self.fitting, [], 0, -1
-        option = longest[0]
+        end, sizes, fitting, longest = len(text), self.sizes, self.fitting, self._longest
+        failed = None  # one bit for each place from which no way leads on; most words need none
+        option = longest(text, 0)
+        ids, at = [], 0
         while at < end:
-            while option is not None:
-                if before >= 0:
-                    known = fitting.get(before << 32 | option[1], 0)
-                    option = self._fitting(before, option) if known == 0 else known
-                    if option is None:
+            while option >= 0:
+                if ids:
+                    known = fitting[ids[-1]].get(option)
+                    option = self._fitting(ids[-1], option) if known is None else known
+                    if option < 0:
                         break
-                after = at + option[0]
-                if not failed[after >> 3] >> (after & 7) & 1:
+                after = at + sizes[option]
+                if failed is None or not failed[after >> 3] >> (after & 7) & 1:
                     break
-                option = self.shorter[option[1]]
-            if option is None:
-                failed[at >> 3] |= 1 << (at & 7)
-                i = ids.pop()
-                at -= len(self.texts[i])
-                before = ids[-1] if ids else -1
-                option = self.shorter[i]
-            else:
-                before = option[1]
-                ids.append(before)
+                option = self.shorter[option]
+            if option >= 0:
+                ids.append(option)
                 at = after
                 if at < end:
-                    option = longest[at]
+                    option = longest(text, at)
+            else:
+                failed = failed or bytearray(end // 8 + 1)
+                failed[at >> 3] |= 1 << (at & 7)
+                last = ids.pop()
+                at -= sizes[last]
+                option = self.shorter[last]
         return ids
 
     def _word(self, text: str) -> list[int]:
         """Ids of a word with at most one space before it."""
-        found = self.words.get(text)
-        if found is not None:
-            return found
         if self.characters.issuperset(text):
-            found = self._backtrack(text)
-        else:
-            found = []
-            for known, stretch in groupby(text, self.characters.__contains__):
-                stretch = "".join(stretch)
-                found += self._backtrack(stretch) if known else [self.bytes[b] for b in stretch.encode("utf-8", "replace")]
-        if len(text) <= LONGEST_KEPT:
-            if len(self.words) >= WORDS_KEPT:
-                self.words.clear()
-            self.words[text] = found
-        return found
+            return self._backtrack(text)
+        ids = []
+        for known, stretch in groupby(text, self.characters.__contains__):
+            stretch = "".join(stretch)
+            ids += self._backtrack(stretch) if known else [self.bytes[b] for b in stretch.encode("utf-8", "replace")]
+        return ids
 
-    @lru_cache(maxsize=1024)
     def _spaces(self, count: int) -> list[int]:
         return [self.ids[p] for p in self.merge(SPACE * count)]
 
-    def encode(self, text: str | None) -> list[int]:
-        """The ids of a whole text; none for null or empty text."""
-        if not text:
-            return []
-        ids: list[int] = []
-        words = self.words
-        for chunk in _CHUNKS.findall(self.library.normalize(text)):
-            if (known := words.get(chunk)) is not None:
-                ids += known
-                continue
+    def _chunk(self, chunk: str) -> bytes:
+        """The ids of some spaces and the word after them, as 32-bit numbers."""
+        found = self.older_words.get(chunk)
+        if found is None:
             spaces = len(chunk) - len(chunk.lstrip(SPACE))
             if spaces == len(chunk):
-                ids += self._spaces(spaces)
+                ids = self._spaces(spaces)
             elif spaces < 2:
-                ids += self._word(chunk)
-            else:
-                word = self._word(chunk[spaces - 1:])
-                alone = word[0] == self.ids[SPACE]
-                ids += self._spaces(spaces if alone else spaces - 1)
-                ids += word[1:] if alone else word
-        return ids
+                ids = self._word(chunk)
+            else:  # the last space joins the word if a piece holds both, and the other spaces if not
+                ids = self._word(chunk[spaces - 1:])
+                alone = ids[0] == self.ids[SPACE]
+                ids = self._spaces(spaces if alone else spaces - 1) + (ids[1:] if alone else ids)
+            found = array("i", ids).tobytes()
+        if len(chunk) <= LONGEST_KEPT:
+            if len(self.words) >= WORDS_KEPT:
+                self.older_words, self.words = self.words, {}
+            self.words[chunk] = found
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text as 32-bit numbers; none for null or empty text."""
+        if not text:
+            return b""
+        chunks = _CHUNKS.findall(self.library.normalize(text))
+        found = list(map(self.words.get, chunks))
+        return b"".join([self._chunk(c) if f is None else f for c, f in zip(chunks, found)] if None in found else found)
 
 
 @lru_cache(maxsize=4)
@@ -204,15 +207,16 @@ def coder(spark: SparkSession, model_path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model.value)
-        rows = [np.array(encoder.encode(t.as_py()), dtype=np.int32) for t in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int64)
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
-                                        pa.array(np.concatenate(rows) if rows else np.empty(0, np.int32)))
+        rows = [encoder.encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         library = _encoder(model.value).library
-        return pa.array([library.decode(i.as_py() or []) for i in ids], pa.string())
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        return pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return encode, decode
 
