@@ -69,7 +69,7 @@ def draw_counts(quotas: list[int], shard_blocks: int, seed: int) -> np.ndarray:
             counts += np.minimum(rng.multinomial(wanted, rest / rest.sum()), rest)
         shards.append(counts)
         left -= counts
-    return np.array(shards, dtype=np.int64).reshape(-1, len(quotas))
+    return np.array(shards, dtype=np.int64).reshape(len(shards), len(quotas))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
