@@ -38,7 +38,7 @@ def _band_value(c: Column, band) -> Column:
 def aqi_from_pm25(c) -> Column:
     """Index of a concentration: first band whose top is at least the value, else the last.
 
-    Null gives null, a value at or below 0 gives 0, and the linear value is
+    Null and infinity give null, a value at or below 0 gives 0, and the linear value is
     rounded half to even.  Apply NaN-to-null first: NaN sorts above numbers.
     """
     c = col_of(c).cast("double")
@@ -49,7 +49,7 @@ def aqi_from_pm25(c) -> Column:
     linear = chain.otherwise(_band_value(c, PM25_BANDS[-1]))
     return (F.when(c.isNull(), F.lit(None).cast("long"))
             .when(c <= 0, F.lit(0).cast("long"))
-            .otherwise(F.rint(linear).cast("long")))
+            .otherwise(F.rint(linear).try_cast("long")))
 
 
 def aqi_category(aqi) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import lru_cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .numeric import col_of
@@ -99,6 +101,13 @@ def in_hour_window(ts, start_hour: int, end_hour: int) -> Column:
 
 
 def wall_clock(ts, zone) -> Column:
-    """A UTC instant as wall-clock time in the row's zone; a null zone gives null."""
+    """A UTC instant as wall-clock time in the row's zone; a null or unknown zone gives null."""
     local = F.convert_timezone(F.lit("UTC"), col_of(zone), col_of(ts).cast("timestamp_ntz"))
-    return F.when(col_of(zone).isNotNull(), local).cast("timestamp_ntz")
+    return F.when(col_of(zone).isin(*_known_zones()), local).cast("timestamp_ntz")
+
+
+@lru_cache(maxsize=1)
+def _known_zones() -> tuple[str, ...]:
+    """The zone names that Spark accepts."""
+    jvm = SparkSession.active()._jvm
+    return tuple(sorted(jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds()).split(",")))

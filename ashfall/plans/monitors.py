@@ -60,10 +60,10 @@ def purple_air_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purple_air_rows(read_table(spark, tables_dir, "purple_rows")).select(*PURPLE_COLUMNS)
 
 
-def latest_snapshot(df: DataFrame) -> DataFrame:
-    """Rows of the newest snapshot (largest snapshot_id, i.e. last to arrive)."""
-    newest = df.agg(F.max("snapshot_id").alias("_newest"))
-    return df.join(newest, F.col("snapshot_id") == F.col("_newest"), "left_semi")
+def latest_snapshot(readings: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Readings of the newest snapshot (largest snapshot_id) in the raw ``feed_rows``; none if it has no usable row."""
+    newest = feed_rows.agg(F.max("snapshot_id").alias("_newest"))
+    return readings.join(newest, F.col("snapshot_id") == F.col("_newest"), "left_semi")
 
 
 def run_current_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -73,14 +73,20 @@ def run_current_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     no usable reading gets an empty table with the full schema.
     """
     out = out_dir.rstrip("/")
+    raw = _features(spark, tables_dir)
+    purple = read_table(spark, tables_dir, "purple_rows")
+
+    def newest(readings: DataFrame, feed: str) -> DataFrame:
+        return latest_snapshot(readings, raw.where(F.col("feed") == feed))
+
     written = {
-        "airnow": replace_table(latest_snapshot(airnow_monitors(spark, tables_dir)), f"{out}/airnow"),
-        "clarity": replace_table(latest_snapshot(clarity_sensors(spark, tables_dir)), f"{out}/clarity"),
-        "purple_air": replace_table(latest_snapshot(purple_air_readings(spark, tables_dir)), f"{out}/purple_air"),
+        "airnow": replace_table(newest(airnow_monitors(spark, tables_dir), "airnow"), f"{out}/airnow"),
+        "clarity": replace_table(newest(clarity_sensors(spark, tables_dir), "clarity"), f"{out}/clarity"),
+        "purple_air": replace_table(latest_snapshot(purple_air_readings(spark, tables_dir), purple), f"{out}/purple_air"),
     }
     mobile = mobile_monitors(spark, tables_dir)
     for feed in ("airsis", "wrcc"):
-        written[feed] = replace_table(latest_snapshot(mobile.where(F.col("feed") == feed)).drop("feed"),
+        written[feed] = replace_table(newest(mobile.where(F.col("feed") == feed), feed).drop("feed"),
                                       f"{out}/{feed}")
     return written
 

@@ -108,7 +108,7 @@ def outlook_feature_collection(spark: SparkSession, tables_dir: str, as_of=DEFAU
     geometry = F.when(F.col("_polygon").isNotNull(),
                       F.struct(F.lit("Polygon").alias("type"), F.col("_polygon").alias("coordinates")))
     feature = F.to_json(F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"),
-                                 props.alias("properties")))
+                                 props.alias("properties")), {"ignoreNullFields": "false"})
     return (rows.select(feature.alias("f"))
             .agg(F.count(F.lit(1)).alias("feature_count"),
                  F.array_join(F.array_sort(F.collect_list("f")), ",").alias("_body"))

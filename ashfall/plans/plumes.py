@@ -9,19 +9,24 @@ geometries, so the policy window never carries polygons.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dated_key, in_hour_window, iso_z, plume_time
 from ..functions import geometry as G
 from ..operators.plume_policy import DEFAULT_THRESHOLD_HOURS, apply_policy
-from ..sinks.tables import hadoop_fs, replace_table
-from ..sources.payloads import explode_features, sha256_hex, with_features
+from ..sinks.tables import hadoop_fs, replace_table, write_text_atomically
+from ..sources.payloads import explode_features, parse_state, payload_text, sha256_hex, with_features
 from ..sources.tables import read_table
 
 STREAM_NAME = "hms-smoke-plumes"
+CURRENT_STATUS_KEY = "status/hms_status.json"
 FIXED_CLASSES = ["Light", "Medium", "Dense"]
 
+log = logging.getLogger(__name__)
+
 
 def smoke_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_payloads").where(F.col("feed") == "smoke")
@@ -29,7 +34,7 @@ def smoke_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readable_payloads(payloads: DataFrame) -> DataFrame:
     """Smoke payloads whose content is valid JSON, with their parsed features (null when absent)."""
-    return with_features(payloads).where("doc_ok")
+    return with_features(payloads.where(parse_state(payload_text()) == "complete")).where("doc_ok")
 
 
 def plume_features(readable: DataFrame) -> DataFrame:
@@ -51,9 +56,12 @@ def plume_features(readable: DataFrame) -> DataFrame:
 
 
 def first_per_geometry(features: DataFrame) -> DataFrame:
-    """Within each payload keep the first feature of every vertex-by-vertex identical geometry."""
+    """Within each payload keep the first feature of every vertex-by-vertex identical geometry.
+
+    Geometries other than polygons have no vertex list; they are compared by their text.
+    """
     value = F.struct(*[F.col(c) for c in features.columns if c not in ("payload_id", "geom_type", "coords")])
-    return (features.groupBy("payload_id", "geom_type", "coords")
+    return (features.groupBy("payload_id", "geom_type", "coords", F.when(F.col("coords").isNull(), F.col("geom")).alias("_other"))
             .agg(F.min_by(value, F.col("feature_pos")).alias("f"))
             .select("payload_id", "geom_type", "coords", "f.*"))
 
@@ -255,30 +263,64 @@ def _append_new(df: DataFrame, path: str, key: str, partition_by: list[str], fmt
     df.write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
 
 
+def status_archive(spark: SparkSession, tables_dir: str,
+                   threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> DataFrame:
+    """Every smoke run's status record as a JSON document with its dated key; ``is_current`` marks the newest run."""
+    payloads = smoke_payloads(spark, tables_dir)
+    records = plume_status_records(spark, tables_dir, threshold_hours)
+    document = F.to_json(F.struct(*[c for c in records.columns if c != "payload_id"]), {"ignoreNullFields": "false"})
+    keyed = (records.select("payload_id", document.alias("document"))
+             .join(payloads.select("payload_id", "fetched_at", status_archive_key().alias("status_key")), "payload_id"))
+    newest = keyed.agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("_newest"))
+    return (keyed.join(newest, F.col("payload_id") == F.col("_newest"), "left")
+            .select("payload_id", "status_key", "document", F.col("_newest").isNotNull().alias("is_current")))
+
+
+def publish_status(spark: SparkSession, tables_dir: str, out_dir: str,
+                   threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> list[str]:
+    """Write each status document as an object at its own key, and the newest also as the current one.
+
+    A document that cannot be written is logged and the run goes on; the keys of such documents are returned.
+    """
+    failed = []
+    for row in status_archive(spark, tables_dir, threshold_hours).toLocalIterator():
+        for key in [row.status_key] + [CURRENT_STATUS_KEY] * row.is_current:
+            try:
+                write_text_atomically(spark, f"{out_dir}/{key}", row.document)
+            except Exception:
+                log.exception("status document %s was not written", key)
+                failed.append(key)
+    return failed
+
+
+def archive_payloads(payloads: DataFrame, path: str) -> str | None:
+    """Add the untouched bytes of every payload that is not archived yet; None if the archive cannot be written."""
+    archive = payloads.select("payload_id", "source_key", archive_key().alias("archive_key"),
+                              sha256_hex().alias("sha256_hash"), "content", F.year("fetched_at").alias("year"),
+                              F.month("fetched_at").alias("month"), F.dayofmonth("fetched_at").alias("day"))
+    try:
+        _append_new(archive, path, "payload_id", ["year", "month", "day"], "parquet")
+    except Exception:
+        log.exception("payloads were not archived")
+        return None
+    return path
+
+
 def run_smoke_plumes(spark: SparkSession, tables_dir: str, out_dir: str, environment: str = "dev",
-                     threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> dict[str, str]:
-    """Archive raw payloads, replace the stored plumes, publish status records and metrics.
+                     threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> dict[str, str | None]:
+    """Archive raw payloads, replace the stored plumes, publish status documents and metrics.
 
-    The payload archive and the dated status copies are appended by key, so
-    running again over the same payloads archives nothing twice.
+    Payloads are archived once each, however often this runs.  A failed archive is logged, leaves None as its
+    place, and stops nothing else.
     """
     out = out_dir.rstrip("/")
     payloads = smoke_payloads(spark, tables_dir)
-    archive = payloads.select(archive_key().alias("archive_key"), sha256_hex().alias("sha256_hash"), "content",
-                              F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month"),
-                              F.dayofmonth("fetched_at").alias("day"))
-    _append_new(archive, f"{out}/archive", "archive_key", ["year", "month", "day"], "parquet")
-    status = plume_status_records(spark, tables_dir, threshold_hours)
-    latest_run = (policy_runs(payloads, threshold_hours).groupBy("source_key")
-                  .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")))
     written = {
+        "archive": archive_payloads(payloads, f"{out}/archive"),
         "plumes": replace_table(stored_plumes(payloads, threshold_hours), f"{out}/plumes"),
-        "status": replace_table(status.join(latest_run, "payload_id", "left_semi"), f"{out}/status", fmt="json"),
         "metrics": replace_table(plume_metric_records(spark, tables_dir, environment, threshold_hours),
                                  f"{out}/metrics"),
     }
-    dated = status.join(payloads.select("payload_id", status_archive_key().alias("status_key")), "payload_id")
-    _append_new(dated, f"{out}/status_archive", "status_key", ["status_key"], "json")
-    written["archive"] = f"{out}/archive"
-    written["status_archive"] = f"{out}/status_archive"
+    publish_status(spark, tables_dir, out, threshold_hours)
+    written["status"] = f"{out}/{CURRENT_STATUS_KEY}"
     return written

@@ -16,18 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .payloads import first_document
+from .payloads import CORRUPT, first_document
 
 PURPLE_CSV_SCHEMA = ("sensor_index bigint, latitude double, longitude double, utc_ts string, epa_pm25 double, "
                      "epa_nowcast double, timezone string, raw_pm25 double")
 
 MONITOR_FEATURE = ("struct<properties: map<string,string>, "
                    "geometry: struct<type: string, coordinates: array<double>>>")
+FILE_DOCUMENT = f"struct<features: array<{MONITOR_FEATURE}>, {CORRUPT}: string>"
+
+
+def _snapshot_id(modified, path):
+    """A number that follows the file times and tells files of the same time apart: milliseconds, then 22 bits of the path."""
+    return F.shiftleft(F.unix_millis(modified), 22) + F.pmod(F.xxhash64(path), F.lit(1 << 22))
 
 
 def _snapshot_columns() -> list:
     meta = F.col("_metadata")
-    return [F.unix_micros(meta["file_modification_time"]).alias("snapshot_id"),
+    return [_snapshot_id(meta["file_modification_time"], meta["file_path"]).alias("snapshot_id"),
             meta["file_modification_time"].alias("fetched_at"),
             meta["file_path"].alias("source_file")]
 
@@ -50,10 +56,12 @@ def read_sensor_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feature_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Monitor GeoJSON FeatureCollection files of one feed as ``monitor_features`` rows."""
+    """Monitor GeoJSON FeatureCollection files of one feed as ``monitor_features`` rows; a broken file is an error."""
     files = spark.read.format("binaryFile").load(path)
     doc = first_document(F.col("content").cast("string"), f"features array<{MONITOR_FEATURE}>")
-    exploded = files.select(F.unix_micros("modificationTime").alias("snapshot_id"),
+    broken = F.raise_error(F.concat(F.lit("not a complete GeoJSON document: "), "path"))
+    doc = F.when(doc.isNull() | doc[CORRUPT].isNotNull(), broken.cast(FILE_DOCUMENT)).otherwise(doc)
+    exploded = files.select(_snapshot_id("modificationTime", "path").alias("snapshot_id"),
                             F.col("modificationTime").alias("fetched_at"),
                             F.posexplode(doc["features"]).alias("feature_pos", "f"))
     return exploded.select("snapshot_id", F.lit(feed).alias("feed"), "fetched_at",

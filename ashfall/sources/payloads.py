@@ -28,19 +28,26 @@ def first_document(text: Column, schema: str) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def _begins(text: Column, mark: str) -> Column:
+    return text.rlike(rf"^\s*\{mark}")
+
+
 def parse_state(text: Column) -> Column:
     """'complete' (one JSON value), 'recovered' (a document plus other text) or 'broken'.
 
-    Wrapping the whole text in brackets turns "one value" into "an array of
-    exactly one element"; any trailing text either breaks that array or adds
-    elements to it.
+    The parser stops after the first value, so text that follows goes unseen.  Wrapped once as the only
+    element of an array and once as the only member of an object, the text can only fit both if it is one
+    value: what closes one wrapping too early breaks the other.
     """
-    first = F.from_json(text, f"probe string, {CORRUPT} string",
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    first_ok = text.isNotNull() & F.trim(text).startswith("{") & first[CORRUPT].isNull() & first.isNotNull()
-    return (F.when(first_ok & wrapped.isNotNull() & (F.size(wrapped) == 1), F.lit("complete"))
-            .when(first_ok, F.lit("recovered"))
+    probe = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    member = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), f"d string, {CORRUPT} string", probe)
+    first = F.from_json(text, f"probe string, {CORRUPT} string", probe)
+    whole = (F.size(element) == 1) & member[CORRUPT].isNull() & (F.trim(text) != "")
+    starts_well = ((_begins(text, "{") & first.isNotNull() & first[CORRUPT].isNull())
+                   | (_begins(text, "[") & F.from_json(text, "array<string>").isNotNull()))
+    return (F.when(F.coalesce(whole, F.lit(False)), F.lit("complete"))
+            .when(F.coalesce(starts_well, F.lit(False)), F.lit("recovered"))
             .otherwise(F.lit("broken")))
 
 
@@ -48,7 +55,7 @@ def with_features(payloads: DataFrame, feature_struct: str = FEATURE_STRUCT) ->
     """Add ``doc_ok`` (first document complete), ``has_features`` and ``features`` to payload rows."""
     doc = first_document(payload_text(), f"features array<{feature_struct}>")
     text = payload_text()
-    ok = text.isNotNull() & F.trim(text).startswith("{") & doc.isNotNull() & doc[CORRUPT].isNull()
+    ok = text.isNotNull() & _begins(text, "{") & doc.isNotNull() & doc[CORRUPT].isNull()
     return (payloads
             .withColumn("_doc", doc)
             .withColumn("doc_ok", ok)

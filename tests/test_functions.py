@@ -124,3 +124,9 @@ def test_wall_clock_in_zone_and_null_zone(spark):
                                "ts timestamp, zone string")
     got = [r[0] for r in df.select(wall_clock("ts", "zone")).collect()]
     assert got == [dt.datetime(2025, 7, 5, 1, 0), None]
+
+
+def test_odd_values_give_null_instead_of_an_error(spark):
+    row = spark.sql("select double('Infinity') c, 'Mars/Olympus' zone, timestamp '2025-07-04 10:00:00' ts").select(
+        aqi_from_pm25("c").alias("aqi"), wall_clock("ts", "zone").alias("local")).first()
+    assert row == (None, None)

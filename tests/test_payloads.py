@@ -6,8 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ashfall.plans import detections, payloads, plumes
+from ashfall.sources.payloads import parse_state, with_features
 from ashfall.sources.tables import SCHEMAS, table_path
 
 
@@ -162,3 +164,16 @@ def test_policy_with_every_source_key_split_into_ranges(spark, sf001):
     split = sorted(tuple(r) for r in apply_policy(runs, hot_rows=0, sample=1.0, parts=3)
                    .drop("modification_time").collect())
     assert whole == split
+
+
+def test_parse_state_tells_one_value_from_a_document_with_more_text(spark):
+    texts = {'{"features": []}': "complete", '\n {"features": []}\n': "complete", "[1, 2]": "complete", "7": "complete",
+             '{"a": 1}]}]}': "recovered", '{"a": 1} {"b": 2}': "recovered", '{"a": 1}, {"b": 2}': "recovered",
+             '{"a": 1}}': "recovered", '{"a": [1': "broken", "": "broken", "<html>": "broken"}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_state(F.col("text")).alias("state"))
+    assert dict(rows.collect()) == texts
+
+
+def test_first_document_after_a_new_line_is_read(spark):
+    rows = spark.createDataFrame([(bytearray(b'\n{"features": [{"properties": {"FRP": 1}}]}'),)], "content binary")
+    assert with_features(rows).first().doc_ok

@@ -115,3 +115,15 @@ def test_fire_perimeters_one_per_name_with_multipolygons(spark, sf001):
         doc = json.loads(r.geom)
         assert doc["type"] == "MultiPolygon"
         assert all(len(ring) >= 4 for poly in doc["coordinates"] for ring in poly)
+
+
+def test_simplification_keeps_a_thin_spike():
+    ring = np.array([[0, 0], [1, 0], [1, 1], [0.5, 1], [0.5, 2], [0.5, 1], [0, 1], [0, 0]], dtype=float)
+    kept = P.simplify_ring(ring, 0.00001)
+    assert [0.5, 2.0] in kept.tolist()
+
+
+def test_hole_that_crosses_its_shell_is_kept():
+    shell = np.array([[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], dtype=float)
+    hole = np.array([[-1, 4], [-1, 6], [5, 6], [5, 4], [-1, 4]], dtype=float)
+    assert [len(p) for p in P._assemble([shell, hole])] == [2]

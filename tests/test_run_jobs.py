@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import functions as F
 
 from ashfall.plans import detections, history, incidents, monitors, outlooks, payloads, perimeters, plumes
-from ashfall.sinks.tables import read_current
+from ashfall.sinks.tables import read_current, read_text_document
 
 
 def test_current_tables_hold_the_latest_snapshot(spark, sf0001, scratch_dir):
@@ -68,12 +67,14 @@ def test_smoke_plume_run_writes_archive_status_and_metrics(spark, sf0001, scratc
     stored_hash = {r.archive_key: r.sha256_hash for r in archive.collect()}
     expected_hash = {r.archive_key: r.sha256_hash for r in plumes.payload_archive(spark, sf0001).collect()}
     assert stored_hash == expected_hash
-    status = read_current(spark, f"{scratch_dir}/status", fmt="json")
-    keys = smoke.select("source_key").distinct().count()
-    readable_keys = plumes.plume_snapshot_policy(spark, sf0001).select("source_key").distinct().count()
-    assert status.count() == readable_keys <= keys
     assert read_current(spark, f"{scratch_dir}/metrics").count() == plumes.plume_metric_records(spark, sf0001).count()
-    assert os.path.isdir(written["status_archive"])
+    documents = plumes.status_archive(spark, sf0001).collect()
+    for row in documents:
+        assert read_text_document(spark, f"{scratch_dir}/{row.status_key}") in {
+            d.document for d in documents if d.status_key == row.status_key}
+        assert len(json.loads(row.document)) == 15
+    current = [r.document for r in documents if r.is_current]
+    assert current == [read_text_document(spark, written["status"])]
     plumes.run_smoke_plumes(spark, sf0001, scratch_dir)
     assert spark.read.parquet(written["archive"]).count() == smoke.count()
 
@@ -82,3 +83,25 @@ def test_history_sync_reports_counts(spark, sf0001, scratch_dir):
     records = history.run_history_sync(spark, sf0001, f"{scratch_dir}/store")
     assert set(records) == set(history.TABLES_BY_NAME)
     assert all(r.get("through_snapshot") for r in records.values())
+
+
+def test_a_failed_archive_does_not_stop_the_run(spark, sf0001, scratch_dir):
+    with open(f"{scratch_dir}/archive", "w") as blocker:
+        blocker.write("a file where the archive folder should be")
+    written = plumes.run_smoke_plumes(spark, sf0001, scratch_dir)
+    assert written["archive"] is None
+    assert read_current(spark, f"{scratch_dir}/metrics").count() > 0
+
+
+def test_payloads_of_one_second_are_all_archived(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "a", b"{}"), (2, "b", b"[]")], "payload_id long, source_key string, content binary")
+    rows = rows.withColumn("fetched_at", F.lit("2025-07-04 10:00:00").cast("timestamp"))
+    for one in (1, 2):
+        plumes.archive_payloads(rows.where(F.col("payload_id") == one), f"{scratch_dir}/archive")
+    assert spark.read.parquet(f"{scratch_dir}/archive").count() == 2
+
+
+def test_current_table_is_empty_when_the_newest_snapshot_has_no_usable_row(spark):
+    readings = spark.createDataFrame([(1, "x")], "snapshot_id long, unit_id string")
+    raw = spark.createDataFrame([(1,), (2,)], "snapshot_id long")
+    assert monitors.latest_snapshot(readings, raw).count() == 0

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ashfall.operators.readings import AIRNOW, normalize_monitors, purple_air_rows
 from ashfall.sources import files
+from ashfall.sources.files import read_feature_files
 from ashfall.sources.tables import read_table
 
 
@@ -66,3 +68,16 @@ def test_payload_files_and_lists(spark, scratch_dir):
         json.dump([{"unit_id": 7, "unit_type": "pa", "note": "", "localTS": "2025-07-01 10:00"}], fh)
     got = files.read_json_records(spark, records, "unit_id string, unit_type string, note string, localTS string")
     assert [(r.unit_id, r.unit_type) for r in got.collect()] == [("7", "pa")]
+
+
+def test_files_of_one_time_are_two_snapshots_and_a_broken_one_is_an_error(spark, scratch_dir):
+    document = json.dumps({"features": [{"properties": {"monitorID": "1"}, "geometry": None}]})
+    for name in "ab":
+        with open(f"{scratch_dir}/{name}.geojson", "w") as f:
+            f.write(document)
+        os.utime(f"{scratch_dir}/{name}.geojson", (1_751_600_000, 1_751_600_000))
+    assert read_feature_files(spark, scratch_dir, "airnow").select("snapshot_id").distinct().count() == 2
+    with open(f"{scratch_dir}/c.geojson", "w") as f:
+        f.write(document[:20])
+    with pytest.raises(Exception, match="not a complete GeoJSON document"):
+        read_feature_files(spark, scratch_dir, "airnow").collect()
