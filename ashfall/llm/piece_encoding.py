@@ -27,7 +27,6 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,8 +195,13 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def coder(spark: SparkSession, model_path: str):
-    """Two column functions: text to an array of ids, and such an array to text.
+def _id_lists(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+
+
+def encoder(spark: SparkSession, model_path: str, decode: bool = False):
+    """A column function: text to an array of ids or, with ``decode``, to struct(token_ids, decoded).
 
     The model file (well under a megabyte) is read here and sent to the executors.
     """
@@ -205,27 +209,24 @@ def coder(spark: SparkSession, model_path: str):
     model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model.value)
-        rows = [encoder.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+    def encoded(texts: pa.Array) -> pa.Array:
+        own = _encoder(model.value)
+        return _id_lists([own.encode(t.as_py()) for t in texts])
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        library = _encoder(model.value).library
-        flat = ids.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-        return pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def encoded_and_decoded(texts: pa.Array) -> pa.Array:
+        own = _encoder(model.value)
+        rows = [own.encode(t.as_py()) for t in texts]
+        back = [own.library.decode(np.frombuffer(r, dtype=np.int32).tolist()) for r in rows]
+        return pa.StructArray.from_arrays([_id_lists(rows), pa.array(back, pa.string())], names=["token_ids", "decoded"])
 
-    return encode, decode
+    return encoded_and_decoded if decode else encoded
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``decoded``, the text that the ids stand for, of every document."""
-    encode, decode = coder(docs.sparkSession, model_path)
-    return (docs.select("doc_id", encode("text").alias("token_ids"))
-            .select("doc_id", "token_ids", decode("token_ids").alias("decoded")))
+    both = encoder(docs.sparkSession, model_path, decode=True)
+    return docs.select("doc_id", both("text").alias("t")).select("doc_id", "t.*")
 
 
 def default_model() -> str:
@@ -242,5 +243,4 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with their ``token_ids`` (an older column of that name is replaced)."""
-    encode, _ = coder(spark, default_model())
-    return docs.withColumn("token_ids", encode("text"))
+    return docs.withColumn("token_ids", encoder(spark, default_model())("text"))
