@@ -27,6 +27,7 @@ BLOCK_WORDS = 128
 SHARD_BLOCKS = 65536
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+RUN_SLOTS = 2048
 SEED = 7
 _ROUNDS = 24
 
@@ -109,8 +110,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: flo
         [(k, i, blocks[i], int(firsts[k, i]), int(drawn[k, i])) for k, i in np.argwhere(drawn > 0).tolist()],
         "shard int, source_no int, blocks long, first long, n long")
     turn = F.floor(F.col("slot") / F.col("blocks"))
-    slots = (draws.repartition("shard", "source_no")
-             .select("shard", "source_no", "blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
+    # runs of a few thousand slots are dealt to all tasks before the slots are written out
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = (draws.withColumn("run", F.explode(F.expr(f"sequence(first, first + n - 1, {RUN_SLOTS})")))
+            .withColumn("last", F.expr(f"least(run + {RUN_SLOTS}, first + n) - 1")).repartition(tasks, "source_no", "run"))
+    slots = (runs.select("shard", "source_no", "blocks", F.explode(F.sequence("run", "last")).alias("slot"))
              .select("shard", "source_no", "slot", permuted(F.expr("slot % blocks"), F.col("blocks"),
                                                             F.xxhash64(F.lit(seed), "source_no", turn)).alias("block")))
 
