@@ -239,3 +239,31 @@ def monitor_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_distinct("snapshot_id").alias("snapshots"),
                  F.count_distinct("site").alias("site_names"),
                  F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).alias("max_move_deg")))
+
+
+def excluded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every PurpleAir and monitor reading, and which exclusion list removes it (null: it stays).
+
+    The ``purple_air`` list holds for PurpleAir sensors only, the ``records`` list for all units.
+    """
+    def readings(df: DataFrame, feed, row_no: str) -> DataFrame:
+        return df.select(feed.alias("feed"), "snapshot_id", F.col(row_no).alias("row_no"), "unit_id", "utc_ts",
+                         "raw_pm25", "nowcast", "aqi", "status")
+
+    rows = (readings(purple_air_readings(spark, tables_dir), F.lit("purple_air"), "line_no")
+            .union(readings(airnow_monitors(spark, tables_dir), F.lit("airnow"), "feature_pos"))
+            .union(readings(clarity_sensors(spark, tables_dir), F.lit("clarity"), "feature_pos"))
+            .union(readings(mobile_monitors(spark, tables_dir), F.col("feed"), "feature_pos")))
+    lists = (read_table(spark, tables_dir, "exclusion_entries").groupBy("unit_id")
+             .agg(F.max(F.col("list_name") == "purple_air").alias("_purple"),
+                  F.max(F.col("list_name") == "records").alias("_records")))
+    purple = F.col("_purple") & (F.col("feed") == "purple_air")
+    excluded_by = (F.when(purple & F.col("_records"), "both").when(purple, "purple_air")
+                   .when(F.col("_records"), "records"))
+    return rows.join(lists, "unit_id", "left").select(*rows.columns, excluded_by.alias("excluded_by"))
+
+
+def run_kept_readings(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the readings that no exclusion list removes."""
+    kept = excluded_readings(spark, tables_dir).where("excluded_by is null").drop("excluded_by")
+    return replace_table(kept, f"{out_dir.rstrip('/')}/kept_readings")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ashfall.plans import detections, history, incidents, monitors, outlooks, payloads, perimeters, plumes
 from ashfall.sinks.tables import read_current, read_text_document
+from ashfall.sources.tables import read_table
 
 
 def test_current_tables_hold_the_latest_snapshot(spark, sf0001, scratch_dir):
@@ -105,3 +106,17 @@ def test_current_table_is_empty_when_the_newest_snapshot_has_no_usable_row(spark
     readings = spark.createDataFrame([(1, "x")], "snapshot_id long, unit_id string")
     raw = spark.createDataFrame([(1,), (2,)], "snapshot_id long")
     assert monitors.latest_snapshot(readings, raw).count() == 0
+
+
+def test_exclusion_lists_remove_their_units(spark, sf0001, scratch_dir):
+    rows = monitors.excluded_readings(spark, sf0001).collect()
+    entries = {(e.list_name, e.unit_id) for e in read_table(spark, sf0001, "exclusion_entries").collect()}
+    for r in rows:
+        hit = [name for name in ("purple_air", "records") if (name, r.unit_id) in entries
+               and (name == "records" or r.feed == "purple_air")]
+        assert r.excluded_by == ("both" if len(hit) == 2 else hit[0] if hit else None)
+    everything = [f(spark, sf0001).count() for f in (monitors.purple_air_readings, monitors.airnow_monitors,
+                                                     monitors.clarity_sensors, monitors.mobile_monitors)]
+    assert len(rows) == sum(everything)
+    monitors.run_kept_readings(spark, sf0001, scratch_dir)
+    assert read_current(spark, f"{scratch_dir}/kept_readings").count() == sum(r.excluded_by is None for r in rows)
