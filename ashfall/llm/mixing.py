@@ -125,7 +125,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: flo
                       F.explode(F.sequence(F.floor(F.col("begin") / length), F.floor((F.col("end") - 1) / length))).alias("block"))
               .withColumn("words", F.least("end", (F.col("block") + 1) * length) - F.greatest("begin", F.col("block") * length)))
     times = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    taken = (pieces.join(times, ["source_no", "block"])
+    # the planner cannot see how many slots the draws stand for and would broadcast them all
+    taken = (pieces.join(times.hint("merge"), ["source_no", "block"])
              .groupBy(F.col("row").alias("_row")).agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
     mixed = (rows.join(taken, rows["row"] == taken["_row"], "left")
              .select("row", "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
