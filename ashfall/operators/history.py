@@ -7,23 +7,24 @@ snapshots one by one is unnecessary: after any snapshot touches a key, the
 key's tracked values equal that snapshot's.  So each snapshot's row only
 has to be compared with the key's previous event (the stored row or the
 previous snapshot's row), which is a ``lag`` over the key's events in
-snapshot order.  One shuffle by key yields inserts, updates, unchanged
-rows, the changelog and the final history together.
+snapshot order.  A key is one unit at one hour and has at most one event per
+snapshot, so no key grows large.
 
 A snapshot that carries two different rows for one key is rejected whole,
 and rows without a unit or a time are set aside; both are decided with
 grouped aggregates before the replay.
+
+Several history tables can be merged in one pass: ``group`` names the
+columns that tell them apart, and every key and snapshot is taken within them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scans import last_before
-
 KEY = ["unit_id", "utc_ts"]
 TRACKED = ["raw_pm25", "nowcast", "status"]
 
@@ -46,7 +47,7 @@ def tracked_differs(prev: Column) -> Column:
     return differs
 
 
-def screen_snapshots(source: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def screen_snapshots(source: DataFrame, columns: list[str], group: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split source rows into accepted keyed rows and a per-snapshot screening summary.
 
     Exact repeats count once.  A (snapshot, key) group holds one distinct row
@@ -54,87 +55,85 @@ def screen_snapshots(source: DataFrame, columns: list[str]) -> tuple[DataFrame,
     aggregate (combined map-side) both de-duplicates and detects repeated
     keys.  Returns (accepted rows, summary with snapshot_id, set_aside, rejected).
     """
+    snapshot = [*group, "snapshot_id"]
     keyed = F.col("unit_id").isNotNull() & F.col("utc_ts").isNotNull()
     row = F.struct(*[c for c in columns if c not in KEY])
     per_key = (source.where(keyed)
-               .groupBy("snapshot_id", *KEY)
+               .groupBy(*snapshot, *KEY)
                .agg(F.min(row).alias("_row"), F.max(row).alias("_last")))
-    per_snapshot_keys = (per_key.groupBy("snapshot_id")
+    per_snapshot_keys = (per_key.groupBy(*snapshot)
                          .agg(F.bool_or(~F.col("_row").eqNullSafe(F.col("_last"))).alias("rejected")))
-    set_aside = (source.where(~keyed).select("snapshot_id", *columns).dropDuplicates()
-                 .groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("set_aside")))
-    summary = (per_snapshot_keys.join(set_aside, "snapshot_id", "full_outer")
-               .select("snapshot_id", F.coalesce("set_aside", F.lit(0)).cast("long").alias("set_aside"),
+    set_aside = (source.where(~keyed).select(*snapshot, *columns).dropDuplicates()
+                 .groupBy(*snapshot).agg(F.count(F.lit(1)).alias("set_aside")))
+    summary = (per_snapshot_keys.join(set_aside, snapshot, "full_outer")
+               .select(*snapshot, F.coalesce("set_aside", F.lit(0)).cast("long").alias("set_aside"),
                        F.coalesce("rejected", F.lit(False)).alias("rejected")))
-    accepted = (per_key.join(per_snapshot_keys.where(~F.col("rejected")), "snapshot_id", "left_semi")
-                .select("snapshot_id", *KEY, "_row.*"))
+    accepted = (per_key.join(per_snapshot_keys.where("rejected"), snapshot, "left_anti")
+                .select(*snapshot, *KEY, "_row.*"))
     return accepted, summary
 
 
 def label_events(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: Column,
-                 **split) -> tuple[DataFrame, DataFrame]:
+                 group: list[str]) -> tuple[DataFrame, DataFrame]:
     """Every key's events (stored row, then accepted snapshot rows) labelled with their outcome.
 
     Returns (labelled events, per-snapshot screening summary).  The labelled
     events carry ``action`` (stored, insert, update, unchanged) and ``_prev``
     (the previous event's tracked values); everything else is derived from them.
-    The previous event comes from ``scans.last_before``, which spreads a key
-    with very many events over snapshot ranges (``split`` tunes it).
     """
-    accepted, summary = screen_snapshots(source, columns)
+    accepted, summary = screen_snapshots(source, columns, group)
+    keys = [*group, *KEY]
     payload = [c for c in columns if c not in KEY]
-    events = (stored.select(*KEY, *payload, "created_at",
+    events = (stored.select(*keys, *payload, "created_at",
                             F.lit(None).cast("long").alias("snapshot_id"))
-              .unionByName(accepted.select(*KEY, *payload, merged_at.alias("created_at"), "snapshot_id")))
+              .unionByName(accepted.select(*keys, *payload, merged_at.alias("created_at"), "snapshot_id")))
     sid = F.col("snapshot_id")
-    tracked = F.struct(*[F.col(c) for c in TRACKED])
     # the stored row sorts first (null snapshot), then snapshots in arrival order
-    scanned = last_before(events, KEY, [sid], sid, {"_prev": tracked}, **split)
-    labelled = scanned.withColumn(
-        "action",
-        F.when(sid.isNull(), F.lit("stored"))
-        .when(F.col("_prev").isNull(), F.lit("insert"))
-        .when(tracked_differs(F.col("_prev")), F.lit("update"))
-        .otherwise(F.lit("unchanged")))
+    in_order = Window.partitionBy(*keys).orderBy(sid.asc_nulls_first())
+    labelled = (events.withColumn("_prev", F.lag(F.struct(*TRACKED)).over(in_order))
+                .withColumn("action",
+                            F.when(sid.isNull(), F.lit("stored"))
+                            .when(F.col("_prev").isNull(), F.lit("insert"))
+                            .when(tracked_differs(F.col("_prev")), F.lit("update"))
+                            .otherwise(F.lit("unchanged"))))
     return labelled, summary
 
 
-def results_from(labelled: DataFrame, summary: DataFrame, columns: list[str]) -> MergeResult:
+def results_from(labelled: DataFrame, summary: DataFrame, columns: list[str], group: list[str]) -> MergeResult:
     """Final history, changelog and counts of labelled events (see ``label_events``)."""
+    snapshot = [*group, "snapshot_id"]
     payload = [c for c in columns if c not in KEY]
     effective = F.col("action").isin("stored", "insert", "update")
     order = F.when(effective, F.coalesce(F.col("snapshot_id"), F.lit(-1)))
     value = F.struct(*payload, "created_at", F.col("snapshot_id").alias("last_snapshot_id"))
-    # newest effective event per (key, range) on the window's partitioning, then per key across ranges
-    per_part = (labelled.groupBy(*KEY, "_part")
-                .agg(F.max_by(F.struct(order.alias("_order"), value.alias("v")), order).alias("r")))
-    history = (per_part.groupBy(*KEY).agg(F.max_by(F.col("r.v"), F.col("r._order")).alias("v"))
-               .select(*KEY, "v.*").select(*columns, "created_at", "last_snapshot_id"))
+    history = (labelled.groupBy(*group, *KEY).agg(F.max_by(value, order).alias("v"))
+               .select(*group, *KEY, "v.*").select(*group, *columns, "created_at", "last_snapshot_id"))
     changelog = (labelled.where(F.col("action") == "update")
-                 .select("snapshot_id", *KEY,
+                 .select(*snapshot, *KEY,
                          F.col("_prev.raw_pm25").alias("old_raw_pm25"), F.col("raw_pm25").alias("new_raw_pm25"),
                          F.col("_prev.nowcast").alias("old_nowcast"), F.col("nowcast").alias("new_nowcast"),
                          F.col("_prev.status").alias("old_status"), F.col("status").alias("new_status")))
     outcome = (labelled.where(F.col("snapshot_id").isNotNull())
-               .groupBy("snapshot_id")
+               .groupBy(*snapshot)
                .agg(*[F.count(F.when(F.col("action") == a, 1)).alias(n)
                       for a, n in (("insert", "inserted"), ("update", "updated"), ("unchanged", "unchanged"))]))
     zero = F.lit(0).cast("long")
-    counts = (summary.join(outcome, "snapshot_id", "left")
-              .select("snapshot_id",
+    counts = (summary.join(outcome, snapshot, "left")
+              .select(*snapshot,
                       *[F.when(F.col("rejected"), zero).otherwise(F.coalesce(n, zero)).alias(n)
                         for n in ("inserted", "updated", "unchanged")],
                       F.col("set_aside").cast("long").alias("set_aside"), "rejected"))
     return MergeResult(history=history, changelog=changelog, counts=counts)
 
 
-def merge(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: Column, **split) -> MergeResult:
+def merge(stored: DataFrame, source: DataFrame, columns: list[str], merged_at: Column,
+          group: list[str] | None = None) -> MergeResult:
     """Replay every snapshot in ``source`` (snapshot_id order) into ``stored``.
 
     ``stored`` holds ``columns`` plus ``created_at``; ``source`` holds
-    ``snapshot_id`` plus ``columns``.  ``merged_at`` stamps inserted and
-    replaced rows.  ``split`` passes hot-key settings (hot_rows, sample,
-    parts) to ``scans.last_before``.
+    ``snapshot_id`` plus ``columns``; both hold the ``group`` columns.
+    ``merged_at`` stamps inserted and replaced rows.
     """
-    labelled, summary = label_events(stored, source, columns, merged_at, **split)
-    return results_from(labelled, summary, columns)
+    group = group or []
+    labelled, summary = label_events(stored, source, columns, merged_at, group)
+    return results_from(labelled, summary, columns, group)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ashfall.operators.history import merge
 from ashfall.plans import history as H
+from ashfall.sources.tables import read_table
 
 COLUMNS = ["unit_id", "utc_ts", "raw_pm25", "nowcast", "status", "site_name"]
 STORED_DDL = "unit_id string, utc_ts timestamp, raw_pm25 double, nowcast double, status int, site_name string, " \
@@ -22,8 +23,8 @@ OLD = dt.datetime(2025, 6, 1)
 NOW = dt.datetime(2025, 8, 1)
 
 
-@pytest.fixture(scope="module", params=["whole keys", "keys split by snapshot range"])
-def outcome(spark, request):
+@pytest.fixture(scope="module")
+def outcome(spark):
     stored = spark.createDataFrame([
         ("a", H1, None, 5.0, 0, "A", OLD),    # null -> value: update
         ("b", H1, 3.0, 3.0, 0, "B", OLD),     # only site_name changes: untouched
@@ -42,8 +43,7 @@ def outcome(spark, request):
         (2, "a", H1, 9.0, 9.0, 0, "never"),
         (3, "e", H1, 2.0, 2.0, 0, "E back"),
     ], SOURCE_DDL)
-    split = {} if request.param == "whole keys" else {"hot_rows": 0, "sample": 1.0, "parts": 2}
-    return merge(stored, source, COLUMNS, F.lit(NOW).cast("timestamp"), **split)
+    return merge(stored, source, COLUMNS, F.lit(NOW).cast("timestamp"))
 
 
 def test_final_history(outcome):
@@ -110,18 +110,14 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("table, split", [
-    ("mobile_monitors", {}),
-    ("purple_air", {}),
-    ("mobile_monitors", {"hot_rows": 3, "sample": 1.0, "parts": 5}),
-])
-def test_merge_equals_snapshot_replay(spark, sf001, table, split):
+@pytest.mark.parametrize("table", list(H.TABLES_BY_NAME))
+def test_merge_equals_snapshot_replay(spark, sf001, table):
     spec = H.TABLES_BY_NAME[table]
     cols = list(spec.columns)
     source = H.history_source(spark, sf001, table)
     stored = H.stored_history(spark, sf001, table)
     state, log, counts = replay(_rows(source), _rows(stored), cols)
-    result = merge(stored, source, cols, F.current_timestamp(), **split)
+    result = merge(stored, source, cols, F.current_timestamp())
     got = {(r.unit_id, r.utc_ts): r.asDict() for r in result.history.collect()}
     assert set(got) == set(state)
     for k, expected in state.items():
@@ -152,3 +148,49 @@ def test_restarted_sync_equals_one_run_and_rerun_logs_nothing(spark, sf0001, scr
     direct = sorted(tuple(r) for r in H.history_sync_all(spark, sf0001).select(cols).collect())
     assert restarted == direct
     assert log_once == H.history_changelog(spark, sf0001).count()
+
+
+@pytest.fixture()
+def growing_input(spark, sf0001, scratch_dir):
+    """A copy of the input tables whose PurpleAir rows the test adds in portions; yields (folder, add)."""
+    folder = f"{scratch_dir}/tables"
+    for name in ("monitor_features", "reading_history", "sensor_outliers", "name_overrides"):
+        read_table(spark, sf0001, name).write.parquet(f"{folder}/{name}.parquet")
+    rows = read_table(spark, sf0001, "purple_rows")
+
+    def add(condition):
+        rows.where(condition).write.mode("append").parquet(f"{folder}/purple_rows.parquet")
+
+    yield folder, add
+
+
+def _stored_purple(spark, folder, store):
+    cols = [c for c in H.ALL_COLUMNS if c != "created_at"]
+    rows = H.stored_sync_history(spark, folder, store).where("history_table = 'purple_air'").select(cols)
+    return sorted((tuple(r) for r in rows.collect()), key=str)
+
+
+def test_late_rows_of_merged_snapshots_are_merged(spark, sf0001, scratch_dir, growing_input):
+    folder, add = growing_input
+    store = f"{scratch_dir}/store"
+    newest = read_table(spark, sf0001, "purple_rows").agg(F.max("snapshot_id")).first()[0]
+    add((F.col("snapshot_id") < newest) & (F.col("line_no") % 2 == 0))
+    H.run_history_sync(spark, folder, store)
+    add((F.col("snapshot_id") == newest) | (F.col("line_no") % 2 == 1))
+    H.run_history_sync(spark, folder, store)
+    H.run_history_sync(spark, folder, f"{scratch_dir}/once")
+    assert _stored_purple(spark, folder, store) == _stored_purple(spark, folder, f"{scratch_dir}/once")
+
+
+def test_a_sync_rewrites_only_the_days_it_touches(spark, sf0001, scratch_dir, growing_input):
+    folder, add = growing_input
+    store = f"{scratch_dir}/store"
+    newest = read_table(spark, sf0001, "purple_rows").agg(F.max("snapshot_id")).first()[0]
+    add(F.col("snapshot_id") < newest)
+    before = H.run_history_sync(spark, folder, store)["purple_air"]["history"]
+    add(F.col("snapshot_id") == newest)
+    after = H.run_history_sync(spark, folder, store)["purple_air"]["history"]
+    source = H.history_source(spark, folder, "purple_air").where(F.col("snapshot_id") == newest)
+    touched = {str(r[0]) for r in source.select(F.unix_date(F.to_date("utc_ts"))).distinct().collect()}
+    assert {day for day in after if after[day] != before.get(day)} == touched
+    assert set(before) - touched
