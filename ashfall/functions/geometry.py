@@ -88,6 +88,32 @@ def bounds(coords) -> dict[str, Column]:
             "maxx": F.array_max(xs), "maxy": F.array_max(ys)}
 
 
+def ring_contains(ring, x, y) -> Column:
+    """Even-odd rule: a ray from the point crosses the ring an odd number of times."""
+    r, x, y = col_of(ring), col_of(x), col_of(y)
+    n = F.size(r)
+
+    def crossed(i: Column) -> Column:
+        a, b = r[i], r[F.pmod(i + 1, n)]
+        side = (b[0] - a[0]) * (y - a[1]) - (x - a[0]) * (b[1] - a[1])
+        return ((a[1] > y) != (b[1] > y)) & ((side > 0) == (b[1] > a[1]))
+
+    return F.when(n >= 3, F.size(F.filter(F.sequence(F.lit(0), n - 1), crossed)) % 2 == 1).otherwise(F.lit(False))
+
+
+def contains(coords, x, y) -> Column:
+    """True if some polygon of the MultiPolygon has the point inside its shell and in none of its holes."""
+    return F.exists(col_of(coords), lambda p: ring_contains(F.get(p, F.lit(0)), x, y)
+                    & ~F.exists(F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0))), lambda hole: ring_contains(hole, x, y)))
+
+
+def point_geojson(longitude, latitude) -> Column:
+    """GeoJSON Point text; null if a coordinate is null or NaN."""
+    x, y = col_of(longitude), col_of(latitude)
+    known = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    return F.when(known, to_geojson("Point", F.array(x, y)))
+
+
 def round_coords(coords, places: int) -> Column:
     """Round every ordinate half away from zero to ``places`` decimals."""
     return F.transform(col_of(coords), lambda p: F.transform(

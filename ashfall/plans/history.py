@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import aqi_category, nan_to_null, round_half_away, wall_clock
+from ..functions import geometry as G
 from ..operators.history import MergeResult, label_events, merge, results_from
 from ..operators.readings import ALL_MONITORS, normalize_monitors, purple_air_rows
-from ..sinks.tables import hadoop_fs, read_text_file, write_text_atomically
+from ..sinks.tables import hadoop_fs, read_text_file, replace_table, write_text_atomically
 from ..sources.tables import SCHEMAS, read_table
 from .incidents import override_lookup
 
@@ -210,6 +211,24 @@ def history_sync_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return other_history(spark, tables_dir).unionByName(merged)
 
 
+def with_points(history: DataFrame) -> DataFrame:
+    """Add each row's position as GeoJSON (``geom``) and its ``srid``; both null where the position is unknown."""
+    return (history.withColumn("geom", G.point_geojson("longitude", "latitude"))
+            .withColumn("srid", F.when(F.col("geom").isNotNull(), F.lit(G.WGS84_SRID))))
+
+
+def history_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The point geometry of every history row after all merges."""
+    return with_points(history_sync_all(spark, tables_dir)).select(
+        "history_table", "unit_id", "utc_ts", "geom", "srid")
+
+
+def run_history_points(spark: SparkSession, tables_dir: str, store: str, out_dir: str) -> str:
+    """Write the history kept in ``store``, each row with its point geometry, as a table for maps."""
+    return replace_table(with_points(stored_sync_history(spark, tables_dir, store)),
+                         f"{out_dir.rstrip('/')}/history_points")
+
+
 def history_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old and new tracked values of every stored reading a snapshot replaced."""
     return merge_all_tables(spark, tables_dir).changelog

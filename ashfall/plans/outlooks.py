@@ -59,20 +59,20 @@ def forecast_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("drafts_after", F.lit(0)).cast("long").alias("drafts_after")))
 
 
-def _active(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+def current_revisions(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     newest = newest_published(read_table(spark, tables_dir, "forecasts"))
     return newest.where(is_current(F.col("forecast_date"), as_of))
 
 
 def active_forecasts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Collections whose newest published revision is still current at ``as_of``."""
-    return _active(spark, tables_dir, as_of).select(
+    return current_revisions(spark, tables_dir, as_of).select(
         "collection_id", "objectid", F.try_to_date("forecast_date", "yyyyMMdd").alias("forecast_date"),
         "display_name", "author_name")
 
 
 def _outlook_rows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    active = _active(spark, tables_dir, as_of)
+    active = current_revisions(spark, tables_dir, as_of)
     coords = G.round_coords(F.array(G.box_ring("west", "north", "east", "south")), COORD_DECIMALS)
     shaped = active.select(
         F.col("collection_id").alias("outlook_path"),

@@ -32,3 +32,19 @@ def payload_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_payloads").select(
         "payload_id", sha256_hex().alias("sha256_hash"), F.length("content").cast("long").alias("byte_length"),
         iso_z("modification_time").alias("source_last_modified"))
+
+
+def archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smoke fetch beside its archived copies: intact, damaged, missing, or an orphan copy without a fetch.
+
+    Fetches and copies meet by object version.  Contents are compared by SHA-256, so only digests are shuffled.
+    """
+    fetched = (read_table(spark, tables_dir, "feed_payloads").where(F.col("feed") == "smoke")
+               .select("payload_id", sha256_hex().alias("fetched_hash"))
+               .join(read_table(spark, tables_dir, "payload_versions"), "payload_id", "left"))
+    copies = read_table(spark, tables_dir, "archived_payloads").select(
+        "object_id", "version_id", "archive_key", sha256_hex().alias("copied_hash"))
+    state = (F.when(F.col("object_id").isNull(), "missing").when(F.col("payload_id").isNull(), "orphan")
+             .when(F.col("fetched_hash") == F.col("copied_hash"), "intact").otherwise("damaged"))
+    return (fetched.join(copies, "version_id", "full_outer")
+            .select("payload_id", "object_id", "version_id", "archive_key", state.alias("state")))

@@ -42,6 +42,10 @@ SCHEMAS: dict[str, str] = {
     "sensor_outliers": "unit_id string, unit_status int",
     "name_overrides": "unit_id string, location_name string",
     "exclusion_entries": "list_name string, unit_id string, unit_type string, note string, local_ts string",
+    "payload_versions": "payload_id bigint, version_id string",
+    "archived_payloads": (
+        "object_id bigint, archive_key string, source_key string, version_id string, archived_at timestamp, "
+        "content binary"),
 }
 
 
