@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions import nan_to_null
-from ..operators.readings import ALL_MONITORS, normalize_rows
 from ..operators.spatial import points_in_boxes, points_in_shapes
 from ..sources.tables import read_table
 from .detections import fire_detects
+from .monitors import reported_readings
 from .outlooks import DEFAULT_AS_OF, current_revisions
 from .plumes import plumes_of, smoke_payloads
 
@@ -24,8 +24,7 @@ PERIMETER_CELL = 0.25  # degrees; fires are far smaller than plumes and outlooks
 
 def unit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per feed, unit, time and position over all monitor snapshots, with the largest AQI reported."""
-    rows = normalize_rows(read_table(spark, tables_dir, "monitor_features"), ALL_MONITORS, keep=["feed"])
-    return (rows.where(F.col("unit_id").isNotNull())
+    return (reported_readings(spark, tables_dir).where(F.col("unit_id").isNotNull())
             .groupBy("feed", "unit_id", "utc_ts", "latitude", "longitude").agg(F.max("aqi").alias("aqi"))
             .withColumn("day", F.to_date("utc_ts")))
 

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from ..functions import freshness_status, is_iso_instant, latency_minutes, parse_instant
 from ..operators.readings import (
     AIRNOW,
+    ALL_MONITORS,
     CLARITY,
     MOBILE,
     PURPLE_COLUMNS,
     distinct_features,
     enriched_monitor_readings,
+    flatten_features,
     normalize_monitors,
+    normalize_rows,
     prop,
     purple_air_rows,
 )
@@ -128,7 +131,7 @@ def run_feed_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> s
 
 def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings (feed, unit, reading time text) carried by two or more snapshots."""
-    rows = distinct_features(_features(spark, tables_dir))
+    rows = flatten_features(_features(spark, tables_dir))
     pair = F.to_json(F.array(prop("PM2.5_1hr"), prop("PM2.5_nowcast")))
     return (rows.where(prop("monitorID").isNotNull() & prop("lastValidUTCTime").isNotNull())
             .select("feed", prop("monitorID").alias("unit_id"), prop("lastValidUTCTime").alias("reading_utc"),
@@ -139,6 +142,11 @@ def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("snapshots") >= 2))
 
 
+def reported_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of every monitor feed with repeated rows left in, for reports that repeats do not change."""
+    return normalize_rows(_features(spark, tables_dir), ALL_MONITORS, keep=["feed"])
+
+
 def _latest_per_unit(readings: DataFrame, extra: list[str]) -> DataFrame:
     order = F.struct("utc_ts", "snapshot_id", "feature_pos")
     payload = F.struct("utc_ts", "snapshot_id", "raw_pm25", "nowcast", "aqi", *extra)
@@ -151,7 +159,7 @@ def _latest_per_unit(readings: DataFrame, extra: list[str]) -> DataFrame:
 def latest_monitor_readings(spark: SparkSession, tables_dir: str,
                             as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Each monitor's most recent reading, with latency and status at ``as_of``."""
-    latest = _latest_per_unit(enriched_monitor_readings(_features(spark, tables_dir)), [])
+    latest = _latest_per_unit(reported_readings(spark, tables_dir), [])
     lat = latency_minutes("utc_ts", _as_of_lit(as_of))
     return latest.select("feed", "unit_id", "utc_ts", "snapshot_id", "raw_pm25", "nowcast", "aqi",
                          lat.alias("latency_mins"), freshness_status(lat).alias("status"))
@@ -159,7 +167,7 @@ def latest_monitor_readings(spark: SparkSession, tables_dir: str,
 
 def stale_monitors(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Monitors whose latest reading is over 250 minutes old at ``as_of``."""
-    latest = _latest_per_unit(enriched_monitor_readings(_features(spark, tables_dir)), ["site_name"])
+    latest = _latest_per_unit(reported_readings(spark, tables_dir), ["site_name"])
     lat = latency_minutes("utc_ts", _as_of_lit(as_of))
     return (latest.select("feed", "unit_id", "utc_ts", lat.alias("latency_mins"), "site_name")
             .where(freshness_status("latency_mins") == 2))
@@ -178,8 +186,8 @@ def monitor_freshness_by_snapshot(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def all_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(feed, unit_id, utc_ts, snapshot_id) of every enriched reading, PurpleAir as feed 'purple'."""
-    monitors = enriched_monitor_readings(_features(spark, tables_dir)).select(
+    """(feed, unit_id, utc_ts, snapshot_id) of every monitor and PurpleAir reading (feed 'purple'); rows may repeat."""
+    monitors = reported_readings(spark, tables_dir).select(
         "feed", "unit_id", "utc_ts", "snapshot_id")
     purple = purple_air_rows(read_table(spark, tables_dir, "purple_rows")).select(
         F.lit("purple").alias("feed"), "unit_id", "utc_ts", "snapshot_id")
@@ -224,7 +232,7 @@ def airnow_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every monitor seen: reading span, snapshots, site-name variants and largest move."""
-    rows = distinct_features(_features(spark, tables_dir)).where(prop("monitorID").isNotNull())
+    rows = flatten_features(_features(spark, tables_dir)).where(prop("monitorID").isNotNull())
     lat = F.get(F.col("coordinates"), 1)
     lon = F.get(F.col("coordinates"), 0)
     positioned = lat.isNotNull() & lon.isNotNull()
