@@ -16,14 +16,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
+def staged(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back; texts take the least room with ``zstd``.
 
     Later steps then start from the written table: a lost executor costs no
     recomputation of what came before, and a value drawn once stays the same.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,8 +29,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    return mixing.repeat_to_mix(spark, docs)
+    """Draw blocks of text so that the sources meet their target weights; each row is a document's part in a block."""
+    return mixing.mixed_texts(spark, docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

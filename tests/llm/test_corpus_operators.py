@@ -81,6 +81,29 @@ def test_mix_meets_its_targets_without_over_repeating(spark):
     assert {r.doc_id: r.taken for r in again.docs.collect()} == {r.doc_id: r.taken for r in rows}
 
 
+def test_mixed_blocks_hold_the_texts(spark):
+    texts = [" ".join(f"d{i}é{k}" for k in range(n)) + " \n" for i, n in enumerate([700, 3, 40, 1, 95, 16, 260])] + [None, " "]
+    docs = make(spark, texts, lambda i: "ab"[i % 2])
+    mixed = mixing.mix(docs, weights=(1, 1), block_words=16, shard_blocks=10)
+    taken, blocks, cut = Counter(), {}, {}
+    for s in mixed.slots.collect():
+        blocks[s.source_no, s.block] = sum(p.words for p in s.pieces)
+        for p in s.pieces:
+            assert p.words == len(p.doc.text.split()) and p.begin // 16 == s.block
+            taken[p.doc.doc_id] += p.words
+            cut[p.doc.doc_id, p.begin] = p.doc.text
+    assert {r.doc_id: r.taken for r in mixed.docs.collect()} == {i: taken[i] for i in range(len(texts))}
+    assert sum(n != 16 for n in blocks.values()) <= 2  # only the last block of a source is shorter
+    for i in (1, 3, 5):  # the smaller source is repeated, so all of it is taken
+        assert "".join(cut[k] for k in sorted(cut) if k[0] == i) == texts[i]
+    rows = mixing.mixed_texts(spark, docs)
+    assert rows.columns == docs.columns
+    words = Counter()
+    for r in rows.collect():
+        words[r.source] += len(r.text.split())
+    assert all(abs(words[s] - t) < 0.1 * t for s, t in {r.source: r.target for r in mixed.docs.collect()}.items())
+
+
 def test_targets_above_the_repeat_limit_are_shared_out():
     assert mixing.targets([10, 100, 0], [5, 1, 9], 3) == [30, 80, 0]
     assert mixing.targets([], [], 3) == []
