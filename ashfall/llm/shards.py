@@ -8,8 +8,9 @@ bytes, and each holds a narrow range of every dimension.
 Medians are found by histograms that Spark adds up: each pass looks closer at
 the bin in which the median lies.  The driver sees bins, never documents.
 Documents with the same text have the same metadata, so they share a shard,
-unless a single point is too heavy for a fair cut; only then are its documents
-dealt out by a hash of their row.
+unless a single point is too heavy for a fair cut.  Then the node is cut at that
+point: only the documents exactly there are dealt to both sides, by a hash of
+their row, in the share that evens out the sides.
 
 Only built-in Spark functions run here.  Null text has no bytes; one byte a
 document is added for its end.  An empty table gives no shards.
@@ -17,6 +18,10 @@ document is added for its end.  An empty table gives no shards.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +30,22 @@ from .common import bucket_count, documents, running_total, staged
 SHARDS = 8
 BINS = 1024
 TOLERANCE = 0.002
+UNFAIR = 0.05
 _SPREAD = 1 << 31
 
 
+class Cut(NamedTuple):
+    """The last ``value`` of ``dim`` left of a cut, and how far the left part is from its share of the bytes.
+
+    If no cut is fair, ``heavy`` is the dimension and value that holds too many bytes, with the shares below and at it.
+    """
+
+    dim: str
+    value: int
+    off: float
+    heavy: tuple[str, int, float, float] | None
+
+
 def _histogram(points: DataFrame, dims: list[str], spans: dict[tuple[int, str], tuple[int, int]]) -> dict:
     """Bytes by node, dimension and bin; each node's dimension is binned over its own span."""
     spark = points.sparkSession
@@ -44,8 +62,8 @@ def _histogram(points: DataFrame, dims: list[str], spans: dict[tuple[int, str],
     return out
 
 
-def _cuts(points: DataFrame, dims: list[str], nodes: dict[int, float]) -> dict[int, tuple[str, int, float]]:
-    """For each node: the dimension, the last value left of the cut, and how far the left part is from its share.
+def _cuts(points: DataFrame, dims: list[str], nodes: dict[int, float]) -> dict[int, Cut]:
+    """The best cut of each node along a single dimension.
 
     ``nodes`` gives the share of bytes wanted left.  The widest dimension with a fair cut wins, or else the fairest.
     """
@@ -56,6 +74,7 @@ def _cuts(points: DataFrame, dims: list[str], nodes: dict[int, float]) -> dict[i
     widths = {(n, d): (hi - lo) / whole[d] for (n, d), (lo, hi) in spans.items()}
     below = dict.fromkeys(spans, 0)
     best: dict[tuple[int, str], tuple[float, int]] = {}
+    middle: dict[tuple[int, str], tuple[float, int, float]] = {}  # bytes at the value that the goal falls on, the value, bytes below
     while spans:
         found = _histogram(points, dims, spans)
         closer = {}
@@ -69,6 +88,7 @@ def _cuts(points: DataFrame, dims: list[str], nodes: dict[int, float]) -> dict[i
                 for value, bytes_left in ((start - 1, left), (start + step - 1, left + weight)):
                     best[key] = min(best.get(key, (9.0, 0)), (abs(bytes_left - goal) / total, value))
                 if left + weight >= goal:
+                    middle[key] = (weight / total, start, left / total)
                     if step > 1 and best[key][0] > TOLERANCE:
                         closer[key], below[key] = (start, min(hi, start + step - 1)), left
                     break
@@ -78,29 +98,51 @@ def _cuts(points: DataFrame, dims: list[str], nodes: dict[int, float]) -> dict[i
     for n in nodes:
         fair = [d for d in dims if best[n, d][0] <= TOLERANCE]
         dim = max(fair, key=lambda d: widths[n, d]) if fair else min(dims, key=lambda d: best[n, d][0])
-        chosen[n] = (dim, best[n, dim][1], best[n, dim][0])
+        heavy = None
+        if best[n, dim][0] > TOLERANCE:
+            at = min(dims, key=lambda d: middle[n, d][0])
+            heavy = (at, middle[n, at][1], middle[n, at][2], middle[n, at][0])
+        chosen[n] = Cut(dim, best[n, dim][1], best[n, dim][0], heavy)
     return chosen
 
 
+def _right_sides(points: DataFrame, dims: list[str], nodes: dict[int, float], weights: dict[int, float],
+                 fixed: int = 0) -> dict[int, tuple[Column, float]]:
+    """For each node: what holds for the rows right of its cut, and how far the left part is from its share.
+
+    Where a value is too heavy, the rows with that value are cut along the other dimensions, and those that agree
+    in all of them by the hash of their row.  ``weights`` are the shares that ``points`` have of their whole nodes,
+    ``fixed`` is the number of dimensions in which they agree.
+    """
+    last = fixed == len(dims)
+    cuts = _cuts(points, ["_hash"] if last else dims, nodes)
+    sides = {n: (F.col(cut.dim) > cut.value, cut.off) for n, cut in cuts.items()}
+    heavy = {n: cut.heavy for n, cut in cuts.items() if cut.heavy and cut.off * weights[n] > UNFAIR}
+    if heavy and not last:
+        there = reduce(or_, [(F.col("node") == n) & (F.col(dim) == value) for n, (dim, value, _, _) in heavy.items()])
+        goals = {n: (nodes[n] - below) / at for n, (_, _, below, at) in heavy.items()}
+        inner = _right_sides(points.where(there), dims, goals, {n: weights[n] * h[3] for n, h in heavy.items()}, fixed + 1)
+        for n, (right, off) in inner.items():
+            dim, value, _, at = heavy[n]
+            if off * at < sides[n][1]:
+                sides[n] = ((F.col(dim) > value) | ((F.col(dim) == value) & right), off * at)
+    return sides
+
+
 def split(points: DataFrame, dims: list[str], shards: int) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) to ``points``: ``row`` (unique), ``size`` and the whole-number columns ``dims``."""
-    points = points.withColumn("node", F.lit(0))
+    points = points.withColumn("node", F.lit(0)).withColumn("_hash", F.pmod(F.xxhash64("row"), F.lit(_SPREAD)))
     open_nodes = {0: shards} if shards > 1 and points.head(1) else {}
     while open_nodes:  # a node is named by its first shard
         halves = {n: k // 2 for n, k in open_nodes.items()}
-        cuts = _cuts(points, dims, {n: halves[n] / k for n, k in open_nodes.items()})
-        heavy = {n for n, (_, _, off) in cuts.items() if off > 0.05}
-        if heavy:
-            points = points.withColumn("_hash", F.pmod(F.xxhash64("row"), F.lit(_SPREAD)))
-            again = _cuts(points.where(F.col("node").isin(*heavy)), ["_hash"], {n: halves[n] / open_nodes[n] for n in heavy})
-            cuts.update({n: cut for n, cut in again.items() if cut[2] < cuts[n][2]})
+        sides = _right_sides(points, dims, {n: halves[n] / k for n, k in open_nodes.items()}, dict.fromkeys(open_nodes, 1.0))
         moved: Column = F.col("node")
-        for n, (dim, value, _) in cuts.items():
-            moved = F.when((F.col("node") == n) & (F.col(dim) > value), n + halves[n]).otherwise(moved)
-        points = points.withColumn("node", moved).drop("_hash")
+        for n, (right, _) in sides.items():
+            moved = F.when((F.col("node") == n) & right, n + halves[n]).otherwise(moved)
+        points = points.withColumn("node", moved)
         open_nodes = {m: k for n, total in open_nodes.items()
                       for m, k in ((n, halves[n]), (n + halves[n], total - halves[n])) if k > 1}
-    return points.withColumnRenamed("node", "shard")
+    return points.withColumnRenamed("node", "shard").drop("_hash")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

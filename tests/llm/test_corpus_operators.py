@@ -136,6 +136,16 @@ def test_one_huge_group_of_copies_is_spread(spark):
     assert len(sizes) == 8 and max(sizes.values()) < 1.5 * min(sizes.values())
 
 
+def test_only_the_heavy_group_is_dealt_out(spark):
+    texts = ["m" * 300] * 500 + [f"{i % 400:03d}" + "x" * (i % 400) for i in range(1600)]
+    sizes, groups = Counter(), defaultdict(set)
+    for r in shards.shard_documents(make(spark, texts)).collect():
+        sizes[r.shard] += r.size
+        groups[texts[r.doc_id]].add(r.shard)
+    assert len(sizes) == 8 and max(sizes.values()) < 1.2 * min(sizes.values())
+    assert [t for t, found in groups.items() if len(found) > 1] == ["m" * 300]
+
+
 def test_vector_search_recall_and_ties(spark):
     rng = np.random.default_rng(8)
     x = rng.standard_normal((3000, 24)) + 2 * rng.standard_normal((12, 24))[rng.integers(0, 12, 3000)]
