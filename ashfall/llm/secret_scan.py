@@ -3,12 +3,13 @@
 Patterns alone cannot tell a live credential from the example key that half of
 all tutorials quote.  So every candidate value is hashed, and the whole corpus
 is asked in how many repositories, and with how many owners, the hash occurs.
-A value that only one owner has looks live; a widely copied one is an example.
+A value that only one owner has, in a few repositories at most, looks live; a
+widely copied one is an example, even if all its copies have the same owner.
 
 Candidates are the matches of the base patterns (assignments, access keys, long
 hexadecimal runs) and, more loosely, any long token that mixes letters and
 digits.  Base matches are always reported.  A loose token is added as kind
-``owned`` only where the corpus shows it to belong to a single owner.
+``owned`` only where the corpus shows it to look live.
 
 Only built-in Spark functions run here.  Positions count code points; ends are
 exclusive.  Null text counts as empty.  Rows with the same ``doc_id`` are
@@ -34,6 +35,8 @@ BASE = {
 LOOSE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
 OWNED = "owned"
 MOST_OWNERS = 1
+#: An owner may use a credential in a few places; what is in more of them is a name or an example.
+MOST_REPOSITORIES = 5
 _SPANS = "array<struct<start: int, order: int, kind: string, end: int, value: string>>"
 
 
@@ -86,12 +89,14 @@ def ownership(found: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners")))
 
 
-def scan(docs: DataFrame, repository: str, owner: str, most_owners: int = MOST_OWNERS) -> DataFrame:
+def scan(docs: DataFrame, repository: str, owner: str, most_owners: int = MOST_OWNERS,
+         most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """Every document's secrets: ``base`` and ``spans`` (base and owned), and how many values look live or copied."""
     found = candidates(docs, repository, owner)
     spans = (found.select("row", F.explode(F.concat("base", "loose")).alias("span"))
              .withColumn("hash", F.sha2("span.value", 256)))
-    judged = spans.join(ownership(found), "hash").withColumn("live", F.col("owners") <= most_owners)
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    judged = spans.join(ownership(found), "hash").withColumn("live", live)
     added = (judged.groupBy("row").agg(
         F.collect_list(F.when(F.col("live") & (F.col("span.kind") == OWNED), F.col("span"))).alias("owned"),
         F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_copied")))
