@@ -27,6 +27,11 @@ def staged(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of each row's own that stays the same; ids may be null or repeated."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts", "zstd")
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the fifth of the documents whose labels no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))

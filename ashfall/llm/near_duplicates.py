@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
-from .common import documents, staged
+from .common import documents, numbered, staged
 from .components import components
 
 WORDS = 5
@@ -226,6 +226,15 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest doc_id; of repeated rows, one."""
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, that with the smallest doc_id.
+
+    Texts alone decide, so ids may be null or shared.  Rows without words are dropped only where they repeat in full.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_kept")
+    kept = (groups.select(F.col("doc_id").alias("_member"), "component_id").join(rows.select("_row", "doc_id"), F.expr("_member = _row"))
+            .groupBy("component_id").agg(first).select("_kept"))
+    wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = kept.union(rows.where(wordless).groupBy(docs.columns).agg(F.min("_row").alias("_kept")).select("_kept"))
+    return rows.join(kept, F.expr("_row = _kept"), "left_semi").select(docs.columns)

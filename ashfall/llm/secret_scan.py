@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, staged
+from .common import documents, numbered, staged
 
 ASSIGN = (r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]"""
           r"""|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -115,16 +115,18 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every live-looking secret and every base match replaced by ``mark``; no document is dropped."""
-    found = (scan(docs, "doc_id", "source").where(F.size("spans") > 0)
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_set("spans")).alias("_spans")))
+    rows = numbered(docs)
+    repository = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), "_row"))
+    found = (scan(rows.select(F.col("_row").alias("doc_id"), repository.alias("repository"), "source", "text"), "repository", "source")
+             .where(F.size("spans") > 0).select(F.col("doc_id").alias("_found"), F.col("spans").alias("_spans")))
     text = F.col("text")
     # from left to right: the text before each span, a mark, and the text after the last one
-    cut = F.aggregate(F.array_sort("_spans"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+    cut = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
                       lambda s, x: F.when(x["start"] >= s["at"], F.struct(
                           x["end"].alias("at"),
                           F.concat(s["text"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mark)).alias("text")))
                       .otherwise(F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["text"].alias("text"))),
                       lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    joined = rows.join(found, F.expr("_row = _found"), "left")
     return joined.select(*[F.when(F.col("_spans").isNotNull(), cut).otherwise(text).alias("text") if c == "text"
-                           else docs[c] for c in docs.columns])
+                           else F.col(c) for c in docs.columns])

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ashfall.llm import mixing, near_duplicates, shards, vector_search
+from ashfall.llm import mixing, near_duplicates, secret_scan, shards, vector_search
 from ashfall.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -56,6 +56,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3] and kept.columns == table.columns
 
 
+def test_documents_without_an_id_of_their_own_stay_and_are_masked(spark):
+    key = "password = abcdefgh12"  # made up
+    texts = [(None, "one text"), (None, f"two {key}"), (None, None), (None, None), (5, "three"), (5, f"a fourth one {key}"), (5, "three")]
+    table = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts], DOCS)
+    kept = near_duplicates.keep_first_copies(spark, table)
+    masked = secret_scan.mask_secrets(spark, kept)
+    assert sorted((r.doc_id or 0, r.text or "") for r in masked.collect()) == [
+        (0, ""), (0, "one text"), (0, "two [secret]"), (5, "a fourth one [secret]"), (5, "three")]
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 102), (101, 102), (7, 7)], "a long, b long")
     assert dict(components(links).collect()) == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100, 102: 100}
