@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from ..session import ship_package
 from .common import documents, staged
 
+AT_ONCE = 128
 BLOCK = 1024
 ITEMS = 256
 #: Documents that the first visits hold, as a multiple of the documents wanted.
@@ -49,12 +50,16 @@ def term_total(texts: pa.Array) -> pa.Array:
 @F.arrow_udf(T.ArrayType(T.StructType().add("term", "string").add("tf", "long").add("n", "long")))
 def term_counts(texts: pa.Array) -> pa.Array:
     """The distinct terms of a text, how often each occurs, and the number of all its terms."""
-    found = [Counter(t.as_buffer().to_pybytes().translate(_TERM_BYTES).split()) if t.is_valid else {} for t in texts]
-    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
-        [pa.array(list(chain.from_iterable(found)), pa.binary()).view(pa.string()),
-         pa.array(list(chain.from_iterable(c.values() for c in found)), pa.int64()),
-         pa.array(np.repeat([sum(c.values()) for c in found], np.diff(ends)).astype(np.int64))], names=["term", "tf", "n"]))
+    def count(some: pa.Array) -> pa.Array:
+        found = [Counter(t.as_buffer().to_pybytes().translate(_TERM_BYTES).split()) if t.is_valid else {} for t in some]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+            [pa.array(list(chain.from_iterable(found)), pa.binary()).view(pa.string()),
+             pa.array(list(chain.from_iterable(c.values() for c in found)), pa.int64()),
+             pa.array(np.repeat([sum(c.values()) for c in found], np.diff(ends)).astype(np.int64))], names=["term", "tf", "n"]))
+
+    # a few texts at a time, so that only their terms are held as objects
+    return pa.concat_arrays([count(texts.slice(i, AT_ONCE)) for i in range(0, max(1, len(texts)), AT_ONCE)])
 
 
 #: What a term of an item adds to the score, for a weight of 1.
