@@ -11,7 +11,8 @@ compatible is the merge result, because pieces of different rank never tie.
 Two kinds of text are settled apart.  Runs of spaces merge only after all else,
 with ties taken from the left, so they are merged directly, once per length.
 Characters without a piece become their UTF-8 byte pieces.
-Words repeat, so their ids are kept in a table of bounded size.
+Words repeat, so their ids are kept, and so are the pairs that were found to fit;
+both tables have a bounded size.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from ..session import ship_package
 from .common import documents
 
 SPACE = "▁"
-WORDS_KEPT = 600_000
+WORDS_KEPT = 250_000
+PAIRS_KEPT = 300_000
 LONGEST_KEPT = 64
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -70,6 +72,7 @@ class PieceEncoder:
         self.shorter = [next((self.automaton.get(piece[:n]) for n in range(len(piece) - 1, 0, -1)
                               if piece[:n] in self.automaton), -1) for piece in map(lambda i: self.texts.get(i, ""), range(size))]
         self.fitting: list[dict[int, int]] = [{} for _ in range(size)]
+        self.pairs = 0
         self.words: dict[str, bytes] = {}
         self.older_words: dict[str, bytes] = {}
 
@@ -108,6 +111,11 @@ class PieceEncoder:
         found = option
         while found >= 0 and not self.compatible(before, found):
             found = self.shorter[found]
+        if self.pairs >= PAIRS_KEPT:
+            for known in self.fitting:
+                known.clear()
+            self.pairs = 0
+        self.pairs += 1
         self.fitting[before][option] = found
         return found
 
