@@ -2,7 +2,8 @@
 
 Space is cut into square cells.  A box is sent to every cell that it touches
 and a point to its own, so points only meet what lies near them, in an
-ordinary equi-join that Spark can spread and split.
+ordinary equi-join that Spark can spread and split.  Distances on the globe use
+cubes in space instead, so that poles and the date line are nothing special.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import geometry as G
 
 BOX = ["minx", "miny", "maxx", "maxy"]
+EARTH_KM = 6371.0
 
 
 def _index(value: str, limit: float, size: float) -> Column:
@@ -52,3 +54,37 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, on: list[str] | None
     bounded = shapes.select("*", *[c.alias(name) for name, c in G.bounds("coords").items()])
     return (points_in_boxes(points, bounded, on, size)
             .where(G.contains("coords", "longitude", "latitude")).drop("coords", *BOX))
+
+
+def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
+    """Distance on a sphere of the earth's mean radius."""
+    a, b = F.radians(lat1), F.radians(lat2)
+    half = (F.pow(F.sin((b - a) / 2), 2)
+            + F.cos(a) * F.cos(b) * F.pow(F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2))
+    return F.lit(2 * EARTH_KM) * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
+
+
+def _cube(size: float) -> list[Column]:
+    """The cube of edge ``size`` km that holds a position, counted from the centre of the earth."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return [F.floor(F.lit(EARTH_KM / size) * x) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def points_within(left: DataFrame, right: DataFrame, max_km: float, on: list[str] | None = None) -> DataFrame:
+    """Every pair of positions at most ``max_km`` apart, with ``distance_km``; all other columns of both sides stay.
+
+    Both sides have ``latitude`` and ``longitude``; the right one's come back as ``near_latitude`` and ``near_longitude``.
+    ``on`` names columns in which both must be equal.  Each row of ``right`` goes to the 27 cubes around it, so the
+    smaller side belongs there.  Unknown positions match nothing.
+    """
+    finite = (F.abs("latitude") < float("inf")) & (F.abs("longitude") < float("inf"))
+    size = max_km * 1.000001 + 1e-6  # a straight line is no longer than the arc, give or take rounding
+    names = ["_x", "_y", "_z"]
+    placed = left.where(known_position() & finite).withColumns(dict(zip(names, _cube(size))))
+    around = right.where(known_position() & finite).withColumns(dict(zip(names, _cube(size))))
+    for c in names:
+        around = around.withColumn(c, F.explode(F.array(*[F.col(c) + i for i in (-1, 0, 1)])))
+    around = around.withColumnsRenamed({"latitude": "near_latitude", "longitude": "near_longitude"})
+    return (placed.join(around, [*names, *(on or [])]).drop(*names)
+            .withColumn("distance_km", great_circle_km("latitude", "longitude", "near_latitude", "near_longitude"))
+            .where(F.col("distance_km") <= max_km))

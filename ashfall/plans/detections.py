@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import detection_time, round_half_even, text_to_double
+from ..functions import detection_time, nan_to_null, round_half_even, text_to_double
+from ..operators.clusters import box_clusters
 from ..sinks.tables import replace_table
 from ..sources.payloads import explode_features, with_features
 from ..sources.tables import read_table
@@ -116,3 +117,26 @@ def detections_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .agg(F.max("frp").alias("frp")))
     return (distinct.groupBy(F.to_date("utc_ts").alias("detect_date"), "satellite")
             .agg(F.count(F.lit(1)).alias("detections"), F.max("frp").alias("max_frp")))
+
+
+def fire_events(spark: SparkSession, tables_dir: str, degrees: float = 0.02, hours: int = 24) -> DataFrame:
+    """Fires as satellites saw them: detections that chains of near and timely neighbours connect.
+
+    Two detections are linked if latitude and longitude each differ by at most ``degrees`` and times by at most
+    ``hours``.  Positions are compared in steps of 0.0001 degrees, as they are stored.
+    """
+    known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("utc_ts").isNotNull()
+    seen = (fire_detects(spark, tables_dir).where(known).groupBy("latitude", "longitude", "utc_ts")
+            .agg(F.max(nan_to_null("frp")).alias("frp"))
+            .withColumn("second", F.unix_seconds("utc_ts"))
+            .withColumn("north", F.round(F.col("latitude") * 10000).cast("long"))
+            .withColumn("east", F.round(F.col("longitude") * 10000).cast("long")))
+    steps = round(degrees * 10000)
+    events = box_clusters(seen, {"second": hours * 3600, "north": steps, "east": steps})
+    first = F.min(F.struct("utc_ts", "latitude", "longitude")).alias("first")
+    return (events.groupBy("cluster")
+            .agg(first, F.max("utc_ts").alias("last_utc"), F.count(F.lit(1)).alias("detections"),
+                 F.min("longitude").alias("minx"), F.min("latitude").alias("miny"),
+                 F.max("longitude").alias("maxx"), F.max("latitude").alias("maxy"), F.max("frp").alias("max_frp"))
+            .select(F.col("first.utc_ts").alias("first_utc"), "first.latitude", "first.longitude", "last_utc", "detections",
+                    "minx", "miny", "maxx", "maxy", "max_frp"))

@@ -337,7 +337,30 @@ FROM daily
 """
 
 # Registered query name -> the statement above that states its result.
+SENSOR_MONITOR_AGREEMENT_SQL = """
+WITH readings AS (
+    SELECT history_table, unit_id, utc_ts, radians(latitude) AS lat, radians(longitude) AS lon,
+           CASE WHEN history_table = 'purple_air' THEN corrected_pm25 ELSE raw_pm25 END AS pm25
+    FROM reading_history
+    WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
+usable AS (SELECT * FROM readings WHERE pm25 IS NOT NULL AND NOT isnan(pm25)),
+pairs AS (
+    SELECT s.history_table, s.unit_id, s.utc_ts, s.pm25, m.unit_id AS monitor, m.pm25 AS monitor_pm25,
+           12742 * asin(least(1, sqrt(pow(sin((m.lat - s.lat) / 2), 2)
+                                      + cos(s.lat) * cos(m.lat) * pow(sin((m.lon - s.lon) / 2), 2)))) AS km
+    FROM usable s JOIN usable m ON s.utc_ts = m.utc_ts
+    WHERE m.history_table = 'permanent_monitors'
+      AND s.history_table IN ('purple_air', 'clarity_sensors', 'airnow_sensors')),
+nearest AS (
+    SELECT * FROM pairs WHERE km <= 10
+    QUALIFY row_number() OVER (PARTITION BY history_table, unit_id, utc_ts ORDER BY km, monitor) = 1)
+SELECT history_table, unit_id, count(*) AS pairs, count(DISTINCT monitor) AS monitors, avg(pm25) AS mean_sensor,
+       avg(monitor_pm25) AS mean_monitor, avg(abs(pm25 - monitor_pm25)) AS mean_abs_difference
+FROM nearest GROUP BY ALL
+"""
+
 BY_QUERY = {
+    "sensor_monitor_agreement": SENSOR_MONITOR_AGREEMENT_SQL,
     "airnow_monitors": CURRENT_AIRNOW_READINGS_SQL,
     "clarity_sensors": CURRENT_CLARITY_READINGS_SQL,
     "mobile_monitors": CURRENT_MOBILE_READINGS_SQL,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions import nan_to_null
-from ..operators.spatial import points_in_boxes, points_in_shapes
+from ..operators.spatial import points_in_boxes, points_in_shapes, points_within
 from ..sources.tables import read_table
 from .detections import fire_detects
 from .monitors import reported_readings
@@ -20,6 +20,7 @@ from .outlooks import DEFAULT_AS_OF, current_revisions
 from .plumes import plumes_of, smoke_payloads
 
 PERIMETER_CELL = 0.25  # degrees; fires are far smaller than plumes and outlooks
+DEFAULT_DAY = "2025-07-20"
 
 
 def unit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +62,11 @@ def plume_monitor_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _exposure(found, key).select(*key, "readings", "worst_aqi")
 
 
+def perimeter_pieces(perimeters: DataFrame) -> DataFrame:
+    """``fire_id`` and ``coords`` of every distinct piece."""
+    return perimeters.select("fire_id", "geom").distinct().select("fire_id", G.multipolygon_from_geojson("geom").alias("coords"))
+
+
 def detection_to_perimeter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per satellite detection, how many fires' perimeters contain it and the largest such fire.
 
@@ -71,8 +77,7 @@ def detection_to_perimeter(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = read_table(spark, tables_dir, "fire_perimeters").where(F.col("fire_id").isNotNull())
     fires = pieces.groupBy("fire_id").agg(F.max(nan_to_null("cumulative_acres")).alias("acres"),
                                           F.max("incident_name").alias("incident_name"))
-    shapes = pieces.select("fire_id", "geom").distinct().select(
-        "fire_id", G.multipolygon_from_geojson("geom").alias("coords"))
+    shapes = perimeter_pieces(pieces)
     inside = points_in_shapes(detections.select("latitude", "longitude").distinct(), shapes, size=PERIMETER_CELL)
     largest = F.struct(F.col("acres").isNull(), -F.col("acres"), F.col("fire_id"))
     found = (inside.distinct().join(fires, "fire_id").groupBy("latitude", "longitude")
@@ -80,3 +85,34 @@ def detection_to_perimeter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (detections.join(found, ["latitude", "longitude"], "left")
             .select("payload_id", "latitude", "longitude", F.coalesce("fires", F.lit(0)).cast("long").alias("fires"),
                     "fire.fire_id", "fire.incident_name"))
+
+
+def incident_situation(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, max_km: float = 50.0) -> DataFrame:
+    """Every fire on one UTC day: detections inside its perimeter, plumes overhead and the worst air quality near it.
+
+    Quiet fires have zeros.  A fire's positions are those of all its rows.
+    """
+    date = F.lit(day).cast("date")
+    fires = read_table(spark, tables_dir, "fire_points").select("fire_id", "latitude", "longitude")
+    positions = fires.distinct()
+
+    detections = (fire_detects(spark, tables_dir).where(F.to_date("utc_ts") == date)
+                  .select("latitude", "longitude", "utc_ts").distinct())
+    pieces = perimeter_pieces(read_table(spark, tables_dir, "fire_perimeters").join(fires.select("fire_id"), "fire_id", "left_semi"))
+    inside = (points_in_shapes(detections, pieces, size=PERIMETER_CELL).distinct()
+              .groupBy("fire_id").agg(F.count(F.lit(1)).alias("detections")))
+
+    shape = ["geom_type", "coords", "start_utc", "end_utc", "density"]
+    plumes = (plumes_of(smoke_payloads(spark, tables_dir)).where("start_utc <= end_utc")
+              .where((F.to_date("start_utc") <= date) & (F.to_date("end_utc") >= date))
+              .groupBy(*shape).agg(F.min(F.struct("payload_id", "feature_pos")).alias("plume")))
+    overhead = (points_in_shapes(positions, plumes.select("plume", "coords"))
+                .select("fire_id", "plume").distinct().groupBy("fire_id").agg(F.count(F.lit(1)).alias("plumes")))
+
+    readings = (reported_readings(spark, tables_dir).where(F.col("unit_id").isNotNull() & (F.to_date("utc_ts") == date))
+                .groupBy("feed", "unit_id", "latitude", "longitude").agg(F.max("aqi").alias("aqi")))
+    near = (points_within(readings, positions, max_km).groupBy("fire_id", "feed", "unit_id").agg(F.max("aqi").alias("aqi"))
+            .groupBy("fire_id").agg(F.count(F.lit(1)).alias("monitors"), F.max("aqi").alias("worst_aqi")))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("detections", "plumes", "monitors")]
+    return (fires.select("fire_id").distinct().join(inside, "fire_id", "left").join(overhead, "fire_id", "left")
+            .join(near, "fire_id", "left").select("fire_id", *counts, "worst_aqi"))

@@ -105,10 +105,10 @@ def outlook_feature_collection(spark: SparkSession, tables_dir: str, as_of=DEFAU
     rows = _outlook_rows(spark, tables_dir, as_of)
     props = F.struct(F.col("outlook_path"), F.col("forecast_date_str").alias("forecast_date"),
                      F.col("author"), F.col("region_title"), iso_z("create_date_utc").alias("create_date_utc"))
-    geometry = F.when(F.col("_polygon").isNotNull(),
-                      F.struct(F.lit("Polygon").alias("type"), F.col("_polygon").alias("coordinates")))
-    feature = F.to_json(F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"),
-                                 props.alias("properties")), {"ignoreNullFields": "false"})
+    geometry = F.when(F.col("_polygon").isNotNull(), G.to_geojson("Polygon", F.col("_polygon")))
+    # unknown properties are left out, but a feature without a geometry says so
+    feature = F.concat(F.lit('{"type":"Feature","geometry":'), F.coalesce(geometry, F.lit("null")),
+                       F.lit(',"properties":'), F.to_json(props), F.lit("}"))
     return (rows.select(feature.alias("f"))
             .agg(F.count(F.lit(1)).alias("feature_count"),
                  F.array_join(F.array_sort(F.collect_list("f")), ",").alias("_body"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,6 +51,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/ashfall/{purpose}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` below the shared work root and read it back; texts take the least room with ``zstd``.
+
+    Later steps then start from the written table: a lost executor costs no
+    recomputation of what came before, and a value drawn once stays the same.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is unset."""
     if spark.sparkContext.getCheckpointDir() is None:

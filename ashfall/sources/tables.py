@@ -34,6 +34,9 @@ SCHEMAS: dict[str, str] = {
     "fire_perimeters": (
         "fire_id string, irwin_id string, incident_name string, incident_type string, cumulative_acres double, "
         "cumulative_ha double, last_modified timestamp, geom string"),
+    "perimeter_snapshots": (
+        "snapshot_id bigint, source_key string, fetched_at timestamp, piece_no int, fire_id string, "
+        "incident_name string, cumulative_acres double, geom string"),
     "detect_grid": "lsd string, last_72hr int, geom string",
     "forecasts": (
         "objectid bigint, collection_id string, display_name string, author_name string, forecast_date string, "

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from ashfall.plans import history, incidents, monitors, outlooks, payloads, perimeters, plumes
+from ashfall.plans import agreement, history, incidents, monitors, outlooks, payloads, perimeters, plumes
 from ashfall.plans.duckdb_sql import BY_QUERY
 from ashfall.sources.tables import SCHEMAS, table_path
 
@@ -37,6 +37,7 @@ JOBS = {
     "daily_unit_pm25": history.daily_unit_pm25,
     "aqi_category_days": history.aqi_category_days,
     "fire_growth": perimeters.fire_growth,
+    "sensor_monitor_agreement": agreement.sensor_monitor_agreement,
 }
 
 
