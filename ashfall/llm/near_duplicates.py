@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.components import components
 from ..session import ship_package
 from .common import documents, numbered, staged
-from .components import components
 
 WORDS = 5
 PERCENT = 85

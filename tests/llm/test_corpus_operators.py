@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ashfall.llm import mixing, near_duplicates, secret_scan, shards, vector_search
-from ashfall.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -66,11 +65,6 @@ def test_documents_without_an_id_of_their_own_stay_and_are_masked(spark):
         (0, ""), (0, "one text"), (0, "two [secret]"), (5, "a fourth one [secret]"), (5, "three")]
 
 
-def test_long_chains_are_one_component(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 102), (101, 102), (7, 7)], "a long, b long")
-    assert dict(components(links).collect()) == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100, 102: 100}
-
-
 def test_mix_meets_its_targets_without_over_repeating(spark):
     rng = random.Random(2)
     texts = ["w " * rng.randrange(1, 400) for _ in range(600)] + [None, ""]
