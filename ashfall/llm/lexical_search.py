@@ -78,7 +78,8 @@ def build_index(docs: DataFrame, asked: DataFrame) -> tuple[DataFrame, int]:
     counted = rows.join(asked, "term").select("row", "doc_id", m.alias("m"), "term_no", "tf")
     counted = staged(counted, "term-counts")
     sizes = counted.groupBy("m").agg(F.ceil(F.approx_count_distinct("row") / BLOCK).cast("int").alias("blocks"))
-    index = (counted.join(sizes, "m").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+    # N documents have at most sqrt(50 * N) different normalisers, since these are 100 on average
+    index = (counted.join(F.broadcast(sizes), "m").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
              .groupBy("m", "block", "term_no", "tf").agg(F.collect_list(F.struct("doc_id", "row")).alias("docs")))
     return staged(index.withColumn("impact", F.expr(IMPACT)), "lexical-index"), total.docs
 
@@ -144,8 +145,9 @@ def search(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     bounds = staged(bounds.withColumn("before", F.coalesce(F.sum("docs").over(higher), F.lit(0))), "stratum-bounds")
 
     blocks = index.select("m", "block").distinct()
+    parts = max(1, -(-names.count() // ITEMS))
     lists = (held.groupBy("item").agg(F.collect_list(F.struct("term_no", "weight")).alias("terms"))
-             .withColumn("part", F.floor(F.col("item") % (1 << 33) / ITEMS) + F.shiftright("item", 33) * (1 << 25)))
+             .withColumn("part", F.pmod(F.xxhash64("item"), F.lit(parts)).cast("int")))
 
     def visit(strata: DataFrame) -> DataFrame:
         visits = strata.select("item", "m").join(blocks, "m").join(lists, "item")
