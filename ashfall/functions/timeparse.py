@@ -66,7 +66,7 @@ def detection_time(year_day, hhmm) -> Column:
 
 
 def plume_time(text) -> Column:
-    """'YYYYDDD HHMM' text: HH hours and MM minutes added to the day's midnight."""
+    """'YYYYDDD HHMM' text: HH hours and MM minutes added to the day's midnight; null if the year has no such day."""
     s = F.trim(col_of(text))
     parts = F.split(s, " ")
     day = parts.getItem(0)
@@ -77,7 +77,7 @@ def plume_time(text) -> Column:
     hh = F.substring(hm, 1, 2).try_cast("long")
     mm = F.substring(hm, 3, 2).try_cast("long")
     midnight = ordinal_midnight(year, doy)
-    return F.when(ok, F.timestamp_add("MINUTE", hh * 60 + mm, midnight))
+    return F.when(ok & (F.year(midnight) == year), F.timestamp_add("MINUTE", hh * 60 + mm, midnight))
 
 
 def iso_z(ts) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import geometry as G
 from ..functions import detection_time, nan_to_null, round_half_even, text_to_double
 from ..operators.clusters import box_clusters
 from ..sinks.tables import replace_table
@@ -140,3 +141,20 @@ def fire_events(spark: SparkSession, tables_dir: str, degrees: float = 0.02, hou
                  F.max("longitude").alias("maxx"), F.max("latitude").alias("maxy"), F.max("frp").alias("max_frp"))
             .select(F.col("first.utc_ts").alias("first_utc"), "first.latitude", "first.longitude", "last_utc", "detections",
                     "minx", "miny", "maxx", "maxy", "max_frp"))
+
+
+def detect_grid_build(spark: SparkSession, tables_dir: str, degrees: float = 0.05, days: int = 3) -> DataFrame:
+    """The detection grid of every day, from the detections: per cell, those of that day and the ``days`` - 1 before.
+
+    A detection counts once, however many payloads report it.  Cells without any have no row.
+    """
+    seen = (detection_rows(spark, tables_dir).select("latitude", "longitude", "utc_ts")
+            .where("latitude is not null and longitude is not null and utc_ts is not null").distinct())
+    steps = round(degrees * 10000)
+    cell = {name: F.floor(F.round(F.col(c) * 10000).cast("long") / steps) for name, c in (("cell_x", "longitude"), ("cell_y", "latitude"))}
+    counted = (seen.select(*[c.alias(name) for name, c in cell.items()], F.explode(F.sequence(
+        F.to_date("utc_ts"), F.date_add(F.to_date("utc_ts"), days - 1))).alias("grid_date"))
+        .groupBy("grid_date", "cell_x", "cell_y").agg(F.count(F.lit(1)).alias("last_72hr")))
+    west, south, east, north = [F.round(c * degrees, 4) for c in (
+        F.col("cell_x"), F.col("cell_y"), F.col("cell_x") + 1, F.col("cell_y") + 1)]
+    return counted.withColumn("geom", G.to_geojson("Polygon", G.box_ring(west, north, east, south)))
