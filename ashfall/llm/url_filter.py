@@ -8,7 +8,9 @@ public BPE vocabulary, weighted by rank, and are counted in the URLs themselves.
 
 No labels are needed: URLs with one of the ``SEEDS`` among their words teach the
 multinomial naive Bayes classifier what unwanted URLs look like, the others what
-wanted ones do.  It can then also tell them by words that are not listed.
+wanted ones do.  It can then also tell them by words that are not listed.  A word
+speaks against a URL only on evidence: it is listed, or several unwanted URLs have
+it and it is clearly more frequent there.  Rare and common words alone block nothing.
 
 Null URLs, and those without ``://``, have an empty host and path and are
 allowed.  Repeated rows are judged alike.
@@ -40,6 +42,10 @@ LONGEST_WORD = 20
 STRAY = -14.0
 #: How many counted words the vocabulary's own order is worth.
 PRIOR = 1000.0
+#: How many words of each kind of URL are taken for granted, spread like all words.
+SMOOTHING = 200.0
+#: Unwanted URLs that must have an unlisted word, and how many times likelier it must be there, before it counts against others.
+EVIDENCE_URLS, EVIDENCE_TIMES = 3, 2.0
 _LETTERS = re.compile("[a-z]+")
 
 
@@ -121,16 +127,19 @@ def learn_odds(urls: DataFrame, seeds=SEEDS) -> DataFrame:
     """``word`` and ``odds``: how much each word speaks for an unwanted URL.
 
     ``urls`` has the column ``words``.  There are no more rows than the vocabulary has words.  Both kinds of URL
-    count as equally likely beforehand, so that rare kinds are found in small tables too.
+    count as equally likely beforehand, so that rare kinds are found in small tables too.  Both are smoothed
+    towards the words of all URLs: without unwanted URLs every word has odds of 0.
     """
-    judged = urls.withColumn("bad", F.arrays_overlap("words", F.array(*map(F.lit, seeds))).cast("int"))
+    listed = F.array(*map(F.lit, seeds))
+    judged = urls.select("words", F.arrays_overlap("words", listed).cast("int").alias("bad"))
     counts = (judged.select(F.explode("words").alias("word"), "bad")
               .groupBy("word").agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("n")))
-    sums = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("all_bad"), F.coalesce(F.sum("n"), F.lit(0)).alias("all_n"),
-                      F.count(F.lit(1)).alias("kinds")).first()
-    odds = (F.log((F.col("bad") + 1) / (sums.all_bad + sums.kinds + 1))
-            - F.log((F.col("n") - F.col("bad") + 1) / (sums.all_n - sums.all_bad + sums.kinds + 1)))
-    return counts.select("word", odds.alias("odds"))
+    sums = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
+    expected = SMOOTHING * F.col("n") / max(1, sums["all"])
+    odds = (F.log((F.col("bad") + expected) / (sums["bad"] + SMOOTHING))
+            - F.log((F.col("n") - F.col("bad") + expected) / (sums["all"] - sums["bad"] + SMOOTHING)))
+    known = F.array_contains(listed, F.col("word")) | (F.col("bad") >= EVIDENCE_URLS) & (odds >= math.log(EVIDENCE_TIMES))
+    return counts.select("word", F.when(known, odds).otherwise(F.least(odds, F.lit(0.0))).alias("odds"))
 
 
 def judge(pages: DataFrame, vocabulary_path: str, rules=RULES) -> DataFrame:
