@@ -1,4 +1,4 @@
-"""Air quality computed from the stored readings: NowCast values and hourly surfaces for maps."""
+"""Air quality computed from the stored readings: NowCast values, hourly surfaces for maps, and what smoke adds."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import aqi_from_pm25
-from ..operators.spatial import EARTH_KM, great_circle_km
+from ..operators.spatial import EARTH_KM, great_circle_km, points_in_shapes
+from ..session import staged
 from ..sources.tables import read_table
+from .plumes import density_class, plumes_of, smoke_payloads
 
 HOURS = 12
 HOUR = 3_600_000_000  # microseconds
 SPAN_HOURS = 14 * 24  # a unit's readings are looked at in spans of two weeks, so that no unit is one long task
 GRID = 0.25
+DENSITIES = ("Light", "Medium", "Dense")
 
 
 def finite_or_null(c: Column) -> Column:
@@ -85,3 +88,33 @@ def pm25_surface(spark: SparkSession, tables_dir: str, max_km: float = 50.0) ->
     near = near.withColumn("km", km).where(F.col("km") <= max_km).withColumn("weight", F.pow(F.greatest("km", F.lit(1.0)), F.lit(-2.0)))
     return (near.groupBy("utc_ts", F.col("grid_latitude").alias("latitude"), F.col("grid_longitude").alias("longitude"))
             .agg(F.count(F.lit(1)).alias("readings"), (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("pm25")))
+
+
+def smoke_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much PM2.5 smoke adds: each unit's days under smoke plumes against the median of its other days.
+
+    A day counts as smoky if a plume of that day contains the position of one of its readings.  ``density`` is the
+    heaviest class among those plumes.
+    """
+    value = finite_or_null(F.when(F.col("history_table") == "purple_air", F.col("corrected_pm25")).otherwise(F.col("raw_pm25")))
+    readings = (read_table(spark, tables_dir, "reading_history")
+                .select("history_table", "unit_id", F.to_date("utc_ts").alias("day"), "latitude", "longitude", value.alias("pm25"))
+                .where(F.col("pm25").isNotNull()))
+    first, last = F.to_date("start_utc"), F.to_date("end_utc")
+    weight = F.array_position(F.array(*map(F.lit, DENSITIES)), density_class("density"))
+    smoke = (plumes_of(smoke_payloads(spark, tables_dir))
+             .select("coords", "end_utc", weight.cast("int").alias("weight"), F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
+             .where(F.col("end_utc") > F.col("day").cast("timestamp"))
+             .groupBy("coords", "day").agg(F.max("weight").alias("weight")))  # plumes are reported again and again
+
+    places = readings.select("day", "latitude", "longitude").distinct()
+    under = (points_in_shapes(places, smoke, on=["day"]).groupBy("day", "latitude", "longitude").agg(F.max("weight").alias("weight")))
+    days = (readings.join(under, ["day", "latitude", "longitude"], "left").groupBy("history_table", "unit_id", "day")
+            .agg(F.max("weight").alias("weight"), F.count(F.lit(1)).alias("readings"), F.avg("pm25").alias("mean_pm25")))
+    days = staged(days, "smoky-days")
+    clear = days.where("weight is null").groupBy("history_table", "unit_id").agg(F.median("mean_pm25").alias("background_pm25"))
+    added = F.col("mean_pm25") - F.col("background_pm25")
+    return (days.where("weight is not null").join(clear, ["history_table", "unit_id"], "left")
+            .select("history_table", "unit_id", F.col("day").alias("reading_date"),
+                    F.when(F.col("weight") > 0, F.element_at(F.array(*map(F.lit, DENSITIES)), F.greatest("weight", F.lit(1)))).alias("density"),
+                    "readings", "mean_pm25", "background_pm25", F.when(F.abs(added) < 1e-6, 0.0).otherwise(added).alias("added_pm25")))

@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from ashfall.functions import plume_time
-from ashfall.plans import air_quality, detections
+from ashfall.plans import air_quality, detections, plumes
 from ashfall.sources.tables import SCHEMAS, read_table
 
+from .test_exposure import in_shape, known
 from .test_fire_relations import kilometres
 
 HOUR = dt.timedelta(hours=1)
@@ -78,3 +80,36 @@ def test_days_that_a_year_lacks_are_no_time(spark):
     texts = ["2025001 0000", "2025365 2400", "2025000 0000", "2025366 0000", "2024366 0100", "2025400 0000"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(plume_time(F.col("t")).alias("ts")).collect()
     assert [r.ts for r in rows] == [dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1), None, None, dt.datetime(2024, 12, 31, 1), None]
+
+
+def test_smoke_contribution(spark, odd):
+    smoke = {(r.geom, r.start_utc, r.end_utc, r.density) for r in plumes.plume_rows(spark, odd).collect() if r.geom and r.start_utc and r.end_utc}
+    classes = {r.density: r.c for r in spark.createDataFrame([(d,) for d in {s[3] for s in smoke}], "density string")
+               .select("density", plumes.density_class("density").alias("c")).collect()}
+    days, places = defaultdict(list), defaultdict(set)
+    for r in read_table(spark, odd, "reading_history").collect():
+        v = r.corrected_pm25 if r.history_table == "purple_air" else r.raw_pm25
+        if v is not None and math.isfinite(v):
+            days[r.history_table, r.unit_id, r.utc_ts.date()].append(v)
+            if known(r.latitude, r.longitude):
+                places[r.utc_ts.date(), r.longitude, r.latitude].add((r.history_table, r.unit_id, r.utc_ts.date()))
+    over = defaultdict(set)
+    for geom, start, end, density in smoke:
+        for (day, x, y), units in places.items():
+            midnight = dt.datetime(day.year, day.month, day.day)
+            if start < midnight + 24 * HOUR and end > midnight and in_shape(geom, x, y):
+                for unit in units:
+                    over[unit].add(classes[density])
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in air_quality.smoke_contribution(spark, odd).collect()}
+    assert set(got) == set(over) and got
+    clear = defaultdict(list)
+    for (table, unit, day), values in days.items():
+        if (table, unit, day) not in over:
+            clear[table, unit].append(statistics.fmean(values))
+    for key, (density, readings, mean, background, added) in got.items():
+        assert density == next((d for d in ("Dense", "Medium", "Light") if d in over[key]), None)
+        assert readings == len(days[key]) and mean == pytest.approx(statistics.fmean(days[key]))
+        if clear[key[:2]]:
+            assert background == pytest.approx(statistics.median(clear[key[:2]])) and added == pytest.approx(mean - background, abs=2e-6)
+        else:
+            assert background is None and added is None
