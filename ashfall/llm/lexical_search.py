@@ -47,19 +47,25 @@ def term_total(texts: pa.Array) -> pa.Array:
     return pa.array([len(t.as_buffer().to_pybytes().translate(_TERM_BYTES).split()) if t.is_valid else 0 for t in texts], pa.int64())
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("term", "string").add("tf", "long").add("n", "long")))
-def term_counts(texts: pa.Array) -> pa.Array:
-    """The distinct terms of a text, how often each occurs, and the number of all its terms."""
-    def count(some: pa.Array) -> pa.Array:
-        found = [Counter(t.as_buffer().to_pybytes().translate(_TERM_BYTES).split()) if t.is_valid else {} for t in some]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
-            [pa.array(list(chain.from_iterable(found)), pa.binary()).view(pa.string()),
-             pa.array(list(chain.from_iterable(c.values() for c in found)), pa.int64()),
-             pa.array(np.repeat([sum(c.values()) for c in found], np.diff(ends)).astype(np.int64))], names=["term", "tf", "n"]))
-
-    # a few texts at a time, so that only their terms are held as objects
-    return pa.concat_arrays([count(texts.slice(i, AT_ONCE)) for i in range(0, max(1, len(texts)), AT_ONCE)])
+def _count_terms(batches):
+    """A row for every distinct term of a text, with ``n``, ``term`` and ``tf``; a few texts at a time, so that little is held."""
+    for batch in batches:
+        for start in range(0, len(batch), AT_ONCE):
+            some = batch.slice(start, AT_ONCE)
+            found = [Counter(t.as_buffer().to_pybytes().translate(_TERM_BYTES).split()) if t.is_valid else {} for t in some["text"]]
+            kinds = [len(c) for c in found]
+            other = some.drop_columns(["text"]).take(pa.array(np.repeat(np.arange(len(found)), kinds)))
+            yield pa.RecordBatch.from_arrays(
+                [*other.columns, pa.array(np.repeat([sum(c.values()) for c in found], kinds).astype(np.int64)),
+                 pa.array(list(chain.from_iterable(found)), pa.binary()).view(pa.string()),
+                 pa.array(list(chain.from_iterable(c.values() for c in found)), pa.int64())],
+                names=[*other.schema.names, "n", "term", "tf"])
+
+
+def count_terms(texts: DataFrame) -> DataFrame:
+    """The terms of every ``text``: how often each occurs (``tf``) among its ``n`` terms.  Other columns are repeated."""
+    kept = [f for f in texts.schema.fields if f.name != "text"]
+    return texts.mapInArrow(_count_terms, T.StructType(kept).add("n", "long").add("term", "string").add("tf", "long"))
 
 
 #: What a term of an item adds to the score, for a weight of 1.
@@ -72,8 +78,7 @@ def build_index(docs: DataFrame, asked: DataFrame) -> tuple[DataFrame, int]:
     Also returns the number of documents that hold any term.
     """
     total = docs.select(term_total("text").alias("n")).where("n > 0").agg(F.count("n").alias("docs"), F.sum("n").alias("terms")).first()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), term_counts("text").alias("terms"))
-    rows = rows.select("row", "doc_id", F.inline("terms"))
+    rows = count_terms(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"))
     m = F.expr(f"75 + (25 * n * {total.docs}) div {total.terms or 1}")
     counted = rows.join(asked, "term").select("row", "doc_id", m.alias("m"), "term_no", "tf")
     counted = staged(counted, "term-counts")
@@ -125,7 +130,7 @@ def _best(k: int):
 def search(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """``item_id``, ``rank``, ``doc_id`` and ``score``: the ``k`` best documents (doc_id, text) for every item (item_id, text)."""
     ship_package(docs.sparkSession)
-    words = staged(items.select("item_id", "text").distinct().select("item_id", F.inline(term_counts("text")))
+    words = staged(count_terms(items.select("item_id", "text").distinct())
                    .groupBy("item_id", "term").agg(F.sum("tf").alias("count")), "item-terms")
     names = words.select("item_id").distinct().withColumn("item", F.monotonically_increasing_id())
     names = staged(names, "items")
