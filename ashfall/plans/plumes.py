@@ -3,8 +3,8 @@
 The shape of the work: parse each payload once, explode its features, drop
 geometries repeated within a payload with one grouped aggregate, then reduce
 every payload to a one-row summary.  Everything per run (policy, status,
-metrics) is computed on those summaries, which are tiny next to the
-geometries, so the policy window never carries polygons.
+metrics) is computed on those summaries, which are staged and tiny next to the
+geometries: the policy window never carries polygons, and nothing is parsed twice.
 """
 
 from __future__ import annotations
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from ..functions import dated_key, in_hour_window, iso_z, plume_time
 from ..functions import geometry as G
 from ..operators.plume_policy import DEFAULT_THRESHOLD_HOURS, apply_policy
+from ..session import staged
+from ..sinks.documents import publish_documents
 from ..sinks.tables import hadoop_fs, replace_table, write_text_atomically
 from ..sources.payloads import explode_features, parse_state, payload_text, sha256_hex, with_features
 from ..sources.tables import read_table
 
 STREAM_NAME = "hms-smoke-plumes"
 CURRENT_STATUS_KEY = "status/hms_status.json"
+LOGGED_FAILURES = 100
 FIXED_CLASSES = ["Light", "Medium", "Dense"]
 
 log = logging.getLogger(__name__)
@@ -37,14 +40,17 @@ def readable_payloads(payloads: DataFrame) -> DataFrame:
     return with_features(payloads.where(parse_state(payload_text()) == "complete")).where("doc_ok")
 
 
-def plume_features(readable: DataFrame) -> DataFrame:
-    """Every feature of every readable payload, normalised, before de-duplication."""
-    rows = explode_features(readable)
+def plume_features(readable: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
+    """Every feature of every readable payload, normalised, before de-duplication.
+
+    ``keep`` names more payload columns to carry; with ``outer``, a payload without features has one row of nulls.
+    """
+    rows = explode_features(readable, outer)
     props = rows["feature"]["properties"]
     geom = rows["feature"]["geometry"]
     coords = G.multipolygon_coords(geom["type"], geom["coordinates"])
     return rows.select(
-        "payload_id", "source_key", "fetched_at", "feature_pos",
+        "payload_id", "source_key", "fetched_at", *keep, "feature_pos",
         props.getItem("Satellite").alias("satellite"),
         props.getItem("Density").alias("density"),
         plume_time(props.getItem("Start")).alias("start_utc"),
@@ -55,15 +61,18 @@ def plume_features(readable: DataFrame) -> DataFrame:
                  F.lit("}")).alias("geom"))
 
 
-def first_per_geometry(features: DataFrame) -> DataFrame:
-    """Within each payload keep the first feature of every vertex-by-vertex identical geometry.
+def first_per_geometry(features: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Within each payload keep the first feature of every vertex-by-vertex identical geometry, with the columns ``carry``.
 
-    Geometries other than polygons have no vertex list; they are compared by their text.
+    Geometries other than polygons have no vertex list; they are compared by their text.  Rows meet by a digest of the
+    geometry, so that vertices need not be compared or sorted.
     """
-    value = F.struct(*[F.col(c) for c in features.columns if c not in ("payload_id", "geom_type", "coords")])
-    return (features.groupBy("payload_id", "geom_type", "coords", F.when(F.col("coords").isNull(), F.col("geom")).alias("_other"))
-            .agg(F.min_by(value, F.col("feature_pos")).alias("f"))
-            .select("payload_id", "geom_type", "coords", "f.*"))
+    value = F.struct(*(carry or [c for c in features.columns if c != "payload_id"]))
+    vertices = F.regexp_replace(F.to_json("coords"), r"-0\.0(?=[,\]])", "0.0")
+    other = F.when(F.col("coords").isNull(), F.col("geom"))
+    shape = F.sha2(F.to_json(F.struct("geom_type", vertices.alias("vertices"), other.alias("other"))), 256)
+    return (features.groupBy("payload_id", shape.alias("_shape"))
+            .agg(F.min_by(value, F.coalesce("feature_pos", F.lit(0))).alias("f")).select("payload_id", "f.*"))
 
 
 def plumes_of(payloads: DataFrame) -> DataFrame:
@@ -89,53 +98,67 @@ def density_class(density) -> Column:
             .otherwise(d))
 
 
+def _totals(cells: Column, name: str) -> Column:
+    """Per value of ``name`` that is not null, the sum of the cells' counts."""
+    names = F.filter(F.array_distinct(F.transform(cells, lambda c: c[name])), lambda v: v.isNotNull())
+    return F.map_from_entries(F.transform(names, lambda v: F.struct(v, F.aggregate(
+        F.filter(cells, lambda c: c[name] == v), F.lit(0).cast("long"), lambda n, c: n + c["n"]))))
+
+
+def run_details(payloads: DataFrame) -> DataFrame:
+    """One row per readable smoke payload, from one reading of it: its plume count and time extent, its counts by
+    density class (Light, Medium and Dense always present) and by satellite, and the digest of its bytes."""
+    about = ("modification_time", "sha256_hash")
+    readable = readable_payloads(payloads.withColumn("sha256_hash", sha256_hex()))
+    features = plume_features(readable, about, outer=True)
+    given = ["source_key", "fetched_at", *about]
+    plumes = first_per_geometry(features.withColumn("density_class", density_class("density")),
+                                [*given, "feature_pos", "density_class", "satellite", "start_utc", "end_utc"])
+    extremes = {"start_utc_min": F.min, "start_utc_max": F.max, "end_utc_min": F.min, "end_utc_max": F.max}
+    cells = plumes.groupBy("payload_id", "density_class", "satellite").agg(
+        *[F.first(c).alias(c) for c in given], F.count("feature_pos").alias("n"),
+        *[pick(name[:-4]).alias(name) for name, pick in extremes.items()])
+    runs = cells.groupBy("payload_id").agg(
+        *[F.first(c).alias(c) for c in given], F.sum("n").alias("plumes"),
+        *[pick(name).alias(name) for name, pick in extremes.items()],
+        F.collect_list(F.when(F.col("n") > 0, F.struct("density_class", "satellite", "n"))).alias("_cells"))
+    counts = _totals(F.col("_cells"), "density_class")
+    fixed = F.create_map(*[x for c in FIXED_CLASSES for x in (F.lit(c), F.coalesce(counts[c], F.lit(0).cast("long")))])
+    return runs.select(
+        "payload_id", *given, "plumes", *extremes,
+        F.map_concat(fixed, F.map_filter(counts, lambda k, _: ~k.isin(*FIXED_CLASSES))).alias("counts_by_density"),
+        _totals(F.col("_cells"), "satellite").alias("counts_by_satellite"))
+
+
 def run_summaries(payloads: DataFrame) -> DataFrame:
     """One row per readable smoke payload: plume count, class counts and time extent."""
-    readable = readable_payloads(payloads)
-    plumes = first_per_geometry(plume_features(readable)).withColumn("_class", density_class("density"))
-    per_payload = plumes.groupBy("payload_id").agg(
-        F.count(F.lit(1)).alias("plumes"),
-        *[F.count(F.when(F.col("_class") == c, 1)).alias(f"n_{c.lower()}") for c in FIXED_CLASSES],
-        F.min("start_utc").alias("start_utc_min"), F.max("start_utc").alias("start_utc_max"),
-        F.min("end_utc").alias("end_utc_min"), F.max("end_utc").alias("end_utc_max"))
-    base = readable.select("payload_id", "source_key", "fetched_at", "modification_time")
-    filled = base.join(per_payload, "payload_id", "left")
-    zero = F.lit(0).cast("long")
-    return filled.select(
-        "payload_id", "source_key", "fetched_at", "modification_time",
-        F.coalesce("plumes", zero).alias("plumes"),
-        *[F.coalesce(f"n_{c.lower()}", zero).alias(f"n_{c.lower()}") for c in FIXED_CLASSES],
-        "start_utc_min", "start_utc_max", "end_utc_min", "end_utc_max",
-        F.col("end_utc_max").alias("max_end_utc"))
+    return run_details(payloads).select(
+        "payload_id", "source_key", "fetched_at", "modification_time", "plumes",
+        *[F.col("counts_by_density")[c].alias(f"n_{c.lower()}") for c in FIXED_CLASSES],
+        "start_utc_min", "start_utc_max", "end_utc_min", "end_utc_max", F.col("end_utc_max").alias("max_end_utc"))
 
 
 def plume_time_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable smoke payload: plume count and the extremes of start and end times."""
-    return run_summaries(smoke_payloads(spark, tables_dir)).select(
+    return run_details(smoke_payloads(spark, tables_dir)).select(
         "payload_id", "plumes", "start_utc_min", "start_utc_max", "end_utc_min", "end_utc_max")
 
 
 def plume_density_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plumes per payload and density class; Light, Medium and Dense always present."""
-    payloads = smoke_payloads(spark, tables_dir)
-    summaries = run_summaries(payloads)
-    fixed = summaries.select("payload_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("density_class"), F.col(f"n_{c.lower()}").alias("plume_count"))
-        for c in FIXED_CLASSES])).alias("c")).select("payload_id", "c.*")
-    others = (plumes_of(payloads).withColumn("density_class", density_class("density"))
-              .where(~F.col("density_class").isin(*FIXED_CLASSES))
-              .groupBy("payload_id", "density_class").agg(F.count(F.lit(1)).alias("plume_count")))
-    return fixed.unionByName(others)
+    return run_details(smoke_payloads(spark, tables_dir)).select(
+        "payload_id", F.explode("counts_by_density").alias("density_class", "plume_count"))
 
 
 def plume_satellite_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plumes per payload and non-null satellite text."""
-    return (plumes_of(smoke_payloads(spark, tables_dir)).where(F.col("satellite").isNotNull())
-            .groupBy("payload_id", "satellite").agg(F.count(F.lit(1)).alias("plume_count")))
+    return run_details(smoke_payloads(spark, tables_dir)).select(
+        "payload_id", F.explode("counts_by_satellite").alias("satellite", "plume_count"))
 
 
 def policy_runs(payloads: DataFrame, threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> DataFrame:
-    return apply_policy(run_summaries(payloads), threshold_hours)
+    """Every run's summary with what the policy does at it."""
+    return apply_policy(staged(run_summaries(payloads), "smoke-runs"), threshold_hours)
 
 
 def plume_snapshot_policy(spark: SparkSession, tables_dir: str,
@@ -169,35 +192,27 @@ def payload_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         sha256_hex().alias("sha256_hash"), F.length("content").cast("long").alias("byte_length"))
 
 
-def _count_map(rows: DataFrame, key: str) -> DataFrame:
-    return (rows.groupBy("payload_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col("plume_count")))).alias("m")))
+def _status_runs(spark: SparkSession, tables_dir: str, threshold_hours: float) -> DataFrame:
+    """The status record of every smoke run, and its fetched_at."""
+    details = run_details(smoke_payloads(spark, tables_dir)).withColumn("max_end_utc", F.col("end_utc_max"))
+    runs = apply_policy(staged(details, "smoke-runs"), threshold_hours)
+    replaced = F.col("action") == "replace"
+    return runs.select("fetched_at", "payload_id",
+                       iso_z("fetched_at").alias("last_checked"),
+                       iso_z("last_scan").alias("last_scan"),
+                       F.date_format("last_scan", "yyyy-MM-dd").alias("display_date"),
+                       "is_fallback", "features", "staleness_hours", "sha256_hash",
+                       iso_z("modification_time").alias("source_last_modified"),
+                       archive_key().alias("archived_geojson_key"),
+                       "counts_by_density", "counts_by_satellite",
+                       *[F.when(replaced, iso_z(c)).alias(c)
+                         for c in ("start_utc_min", "start_utc_max", "end_utc_min", "end_utc_max")])
 
 
 def plume_status_records(spark: SparkSession, tables_dir: str,
                          threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> DataFrame:
     """The 15-field status record of every smoke run, as published for map clients."""
-    payloads = smoke_payloads(spark, tables_dir)
-    runs = policy_runs(payloads, threshold_hours)
-    density = _count_map(plume_density_counts(spark, tables_dir), "density_class")
-    satellite = _count_map(plume_satellite_counts(spark, tables_dir), "satellite")
-    hashes = payloads.select("payload_id", sha256_hex().alias("sha256_hash"))
-    replaced = F.col("action") == "replace"
-    return (runs.join(hashes, "payload_id")
-            .join(density.withColumnRenamed("m", "counts_by_density"), "payload_id", "left")
-            .join(satellite.withColumnRenamed("m", "counts_by_satellite"), "payload_id", "left")
-            .select("payload_id",
-                    iso_z("fetched_at").alias("last_checked"),
-                    iso_z("last_scan").alias("last_scan"),
-                    F.date_format("last_scan", "yyyy-MM-dd").alias("display_date"),
-                    "is_fallback", "features", "staleness_hours", "sha256_hash",
-                    iso_z("modification_time").alias("source_last_modified"),
-                    archive_key().alias("archived_geojson_key"),
-                    "counts_by_density",
-                    F.coalesce("counts_by_satellite", F.create_map().cast("map<string,bigint>"))
-                    .alias("counts_by_satellite"),
-                    *[F.when(replaced, iso_z(c)).alias(c)
-                      for c in ("start_utc_min", "start_utc_max", "end_utc_min", "end_utc_max")]))
+    return _status_runs(spark, tables_dir, threshold_hours).drop("fetched_at")
 
 
 def plume_metric_records(spark: SparkSession, tables_dir: str, environment: str = "dev",
@@ -223,7 +238,7 @@ def overnight_lull_flags(spark: SparkSession, tables_dir: str, start_hour: int =
 
 def stored_plumes(payloads: DataFrame, threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> DataFrame:
     """Plumes stored after the last run of each source key (empty if a later run expired them)."""
-    runs = apply_policy(run_summaries(payloads), threshold_hours)
+    runs = policy_runs(payloads, threshold_hours)
     order = F.struct("fetched_at", "payload_id")
     final = (runs.groupBy("source_key")
              .agg(F.max_by(F.col("payload_id"), F.when(F.col("action") == "replace", order)).alias("payload_id"),
@@ -263,33 +278,43 @@ def _append_new(df: DataFrame, path: str, key: str, partition_by: list[str], fmt
     df.write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
 
 
+def _status_documents(spark: SparkSession, tables_dir: str, threshold_hours: float) -> DataFrame:
+    """Every run's status_key and document; staged, since the newest run is looked for among them."""
+    records = _status_runs(spark, tables_dir, threshold_hours)
+    fields = F.struct(*[c for c in records.columns if c not in ("payload_id", "fetched_at")])
+    return staged(records.select("payload_id", "fetched_at", status_archive_key().alias("status_key"),
+                                 F.to_json(fields, {"ignoreNullFields": "false"}).alias("document")), "status-documents")
+
+
 def status_archive(spark: SparkSession, tables_dir: str,
                    threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> DataFrame:
     """Every smoke run's status record as a JSON document with its dated key; ``is_current`` marks the newest run."""
-    payloads = smoke_payloads(spark, tables_dir)
-    records = plume_status_records(spark, tables_dir, threshold_hours)
-    document = F.to_json(F.struct(*[c for c in records.columns if c != "payload_id"]), {"ignoreNullFields": "false"})
-    keyed = (records.select("payload_id", document.alias("document"))
-             .join(payloads.select("payload_id", "fetched_at", status_archive_key().alias("status_key")), "payload_id"))
-    newest = keyed.agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("_newest"))
-    return (keyed.join(newest, F.col("payload_id") == F.col("_newest"), "left")
+    documents = _status_documents(spark, tables_dir, threshold_hours)
+    newest = documents.agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("_newest"))
+    return (documents.join(newest, F.col("payload_id") == F.col("_newest"), "left")
             .select("payload_id", "status_key", "document", F.col("_newest").isNotNull().alias("is_current")))
 
 
 def publish_status(spark: SparkSession, tables_dir: str, out_dir: str,
-                   threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> list[str]:
-    """Write each status document as an object at its own key, and the newest also as the current one.
+                   threshold_hours: float = DEFAULT_THRESHOLD_HOURS) -> DataFrame:
+    """Write each new or changed status document as an object at its own key, and the newest also as the current one.
 
-    A document that cannot be written is logged and the run goes on; the keys of such documents are returned.
+    Spark's tasks write the documents; of runs with equal keys the last one's stays.  A document that cannot be written
+    is logged and the run goes on; returned is a row for each such document (key, error).
     """
-    failed = []
-    for row in status_archive(spark, tables_dir, threshold_hours).toLocalIterator():
-        for key in [row.status_key] + [CURRENT_STATUS_KEY] * row.is_current:
-            try:
-                write_text_atomically(spark, f"{out_dir}/{key}", row.document)
-            except Exception:
-                log.exception("status document %s was not written", key)
-                failed.append(key)
+    out = out_dir.rstrip("/")
+    archive = _status_documents(spark, tables_dir, threshold_hours)
+    documents = (archive.groupBy(F.col("status_key").alias("key"))
+                 .agg(F.max_by("document", F.struct("fetched_at", "payload_id")).alias("document")))
+    failed = publish_documents(documents, out, f"{out}/published_status").where("error is not null").select("key", "error")
+    for row in failed.limit(LOGGED_FAILURES).collect():
+        log.error("status document %s was not written: %s", row.key, row.error)
+    current = archive.agg(F.max_by("document", F.struct("fetched_at", "payload_id"))).first()[0]
+    if current:
+        try:
+            write_text_atomically(spark, f"{out}/{CURRENT_STATUS_KEY}", current)
+        except Exception:
+            log.exception("status document %s was not written", CURRENT_STATUS_KEY)
     return failed
 
 

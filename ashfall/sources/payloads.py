@@ -64,10 +64,14 @@ def with_features(payloads: DataFrame, feature_struct: str = FEATURE_STRUCT) ->
             .drop("_doc"))
 
 
-def explode_features(parsed: DataFrame) -> DataFrame:
-    """One row per feature with its 0-based ``feature_pos``; readable payloads only."""
+def explode_features(parsed: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per feature with its 0-based ``feature_pos``; readable payloads only.
+
+    With ``outer``, a payload without features keeps one row, whose feature is null.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
     return (parsed.where("doc_ok")
-            .select("*", F.posexplode(F.col("features")).alias("feature_pos", "feature"))
+            .select("*", explode(F.col("features")).alias("feature_pos", "feature"))
             .drop("features"))
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from ashfall.plans import detections, history, incidents, monitors, outlooks, payloads, perimeters, plumes
+from ashfall.sinks.documents import publish_documents
 from ashfall.sinks.tables import read_current, read_text_document
 from ashfall.sources.tables import read_table
 
@@ -94,6 +96,23 @@ def test_a_failed_archive_does_not_stop_the_run(spark, sf0001, scratch_dir):
     assert read_current(spark, f"{scratch_dir}/metrics").count() > 0
 
 
+def test_documents_are_written_once_and_failures_are_reported(spark, scratch_dir):
+    def publish(**texts: str) -> dict[str, bool]:
+        rows = spark.createDataFrame([(f"{key}/doc.json", text) for key, text in texts.items()], "key string, document string")
+        report = publish_documents(rows, f"file:{scratch_dir}/out", f"{scratch_dir}/ledger").collect()
+        return {r.key.split("/")[0]: r.error is None for r in report}
+
+    os.makedirs(f"{scratch_dir}/out")
+    with open(f"{scratch_dir}/out/c", "w") as blocker:
+        blocker.write("a file where a folder should be")
+    assert publish(a="1", b="é", c="3") == {"a": True, "b": True, "c": False}
+    assert publish(a="1", b="2", c="3") == {"b": True, "c": False}
+    assert publish(a="1", b="2") == {}
+    for key, text in (("a", "1"), ("b", "2")):
+        assert read_text_document(spark, f"{scratch_dir}/out/{key}/doc.json") == text
+        assert os.listdir(f"{scratch_dir}/out/{key}") == ["doc.json"]
+
+
 def test_payloads_of_one_second_are_all_archived(spark, scratch_dir):
     rows = spark.createDataFrame([(1, "a", b"{}"), (2, "b", b"[]")], "payload_id long, source_key string, content binary")
     rows = rows.withColumn("fetched_at", F.lit("2025-07-04 10:00:00").cast("timestamp"))
