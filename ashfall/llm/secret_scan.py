@@ -18,6 +18,9 @@ reported row by row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +43,33 @@ MOST_REPOSITORIES = 5
 _SPANS = "array<struct<start: int, order: int, kind: string, end: int, value: string>>"
 
 
+def _chunks(items: Column) -> Column:
+    """An array as pieces of about the root of its length, so that appending to a piece never copies a long array."""
+    def cut(given: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(given))).cast("int"), F.lit(1))
+        last = F.floor((F.greatest(F.size(given), F.lit(1)) - 1) / width).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(given, k * width + 1, width))
+
+    return F.flatten(F.transform(F.array(items), cut))  # as a variable, ``items`` is worked out once and not for each piece
+
+
+def _scan(items: Column, at: Column, kind: str, step) -> Column:
+    """Go through an array with a position: ``step(at, item)`` gives the next position and an array to add to the result."""
+    def empty(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(kind).alias("found"))
+
+    def one(state: Column, item: Column) -> Column:
+        following, found = step(state["at"], item)
+        return F.struct(following.alias("at"), F.concat(state["found"], found).alias("found"))
+
+    def chunk(state: Column, items: Column) -> Column:
+        done = F.aggregate(items, empty(state["at"], kind), one)
+        return F.aggregate(F.array(done), state, lambda s, d: F.struct(
+            d["at"].alias("at"), F.concat(s["found"], F.array(d["found"])).alias("found")))
+
+    return F.aggregate(_chunks(items), empty(at, f"array<{kind}>"), chunk, lambda state: F.flatten(state["found"]))
+
+
 def _matches(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
     """Spans of the non-overlapping matches, leftmost first, whose value group is long enough.
 
@@ -47,20 +77,32 @@ def _matches(text: Column, kind: str, order: int, pattern: str, group: int, leas
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+    pieces = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+                          F.transform(whole, F.length).alias("match"), values.alias("value"))
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        begin = at + piece["gap"]
+        end = begin + F.coalesce(piece["match"], F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
                         end.alias("end"), piece["value"].alias("value"))
-        keep = F.length(piece["value"]) >= least
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).alias("found"))
+        return end, F.when(F.length(piece["value"]) >= least, F.array(span)).otherwise(F.array().cast(_SPANS))
+
+    return F.when(text.rlike(pattern), _scan(pieces, F.lit(0), _SPANS, step)).otherwise(F.array().cast(_SPANS))
 
-    found = F.aggregate(pieces, start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+
+def _meets(span: Column, others: Column) -> Column:
+    """Whether a span overlaps one of ``others``, which are in order and do not overlap: found by halving."""
+    def halve(state: Column, _: Column) -> Column:
+        middle = F.floor((state["low"] + state["high"]) / 2).cast("int")
+        before = F.get(others, middle)["start"] < span["end"]
+        searching = state["low"] < state["high"]
+        return F.struct(F.when(searching & before, middle + 1).otherwise(state["low"]).alias("low"),
+                        F.when(searching & ~before, middle).otherwise(state["high"]).alias("high"))
+
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(others) + 1)).cast("int"))
+    # of the others that begin before the span's end, the last one reaches furthest
+    begun = F.aggregate(rounds, F.struct(F.lit(0).alias("low"), F.size(others).alias("high")), halve, lambda s: s["low"])
+    return F.coalesce(F.get(others, begun - 1)["end"] > span["start"], F.lit(False))
 
 
 def _listed(spans: Column) -> Column:
@@ -71,13 +113,14 @@ def _listed(spans: Column) -> Column:
 def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """One row per document with its base and loose candidate spans, and a row number that stays the same."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    base = [_matches(text, kind, i, *rule) for i, (kind, rule) in enumerate(BASE.items())]
     rows = docs.select("doc_id", F.col(repository).cast("string").alias("repository"),
-                       F.col(owner).cast("string").alias("owner"), F.array_sort(F.concat(*base)).alias("base"),
+                       F.col(owner).cast("string").alias("owner"),
+                       *[_matches(text, kind, i, *rule).alias(f"_{kind}") for i, (kind, rule) in enumerate(BASE.items())],
                        _matches(text, OWNED, len(BASE), LOOSE, 0, 20).alias("loose"))
-    apart = F.filter("loose", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    return staged(rows.withColumn("loose", apart).withColumn("row", F.monotonically_increasing_id()),
-                  "secret-candidates")
+    base = [F.col(f"_{kind}") for kind in BASE]
+    apart = F.filter("loose", lambda x: ~reduce(or_, [_meets(x, spans) for spans in base]))
+    return staged(rows.select("doc_id", "repository", "owner", F.array_sort(F.concat(*base)).alias("base"), apart.alias("loose"),
+                              F.monotonically_increasing_id().alias("row")), "secret-candidates")
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -113,20 +156,37 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         _listed(F.col("spans")).alias("spans"), "n_live", "n_copied")
 
 
+def _masked(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with a mark in place of every span; ``spans`` are in order and may overlap.
+
+    Spans are taken some at a time, each time from the part of the text that they lie in.
+    """
+    cut = "array<struct<since: int, until: int>>"
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        gap = F.array(F.struct(at.alias("since"), span["start"].alias("until")))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, gap).otherwise(F.array().cast(cut))
+
+    def part(gaps: Column) -> Column:
+        since = gaps[0]["since"]
+        return F.struct(F.substring(text, since + 1, F.element_at(gaps, -1)["until"] - since).alias("text"),
+                        since.alias("since"), gaps.alias("gaps"))
+
+    def marked(part: Column) -> Column:
+        return F.array_join(F.transform(part["gaps"], lambda g: F.concat(
+            F.substring(part["text"], g["since"] - part["since"] + 1, g["until"] - g["since"]), F.lit(mark))), "")
+
+    parts = F.transform(_chunks(_scan(spans, F.lit(0), cut, step)), part)
+    return F.concat(F.array_join(F.transform(parts, marked), ""),
+                    F.substring(text, F.array_max(F.transform(spans, lambda x: x["end"])) + 1, F.length(text)))
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with every live-looking secret and every base match replaced by ``mark``; no document is dropped."""
     rows = numbered(docs)
     repository = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), "_row"))
     found = (scan(rows.select(F.col("_row").alias("doc_id"), repository.alias("repository"), "source", "text"), "repository", "source")
              .where(F.size("spans") > 0).select(F.col("doc_id").alias("_found"), F.col("spans").alias("_spans")))
-    text = F.col("text")
-    # from left to right: the text before each span, a mark, and the text after the last one
-    cut = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-                      lambda s, x: F.when(x["start"] >= s["at"], F.struct(
-                          x["end"].alias("at"),
-                          F.concat(s["text"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mark)).alias("text")))
-                      .otherwise(F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["text"].alias("text"))),
-                      lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = rows.join(found, F.expr("_row = _found"), "left")
-    return joined.select(*[F.when(F.col("_spans").isNotNull(), cut).otherwise(text).alias("text") if c == "text"
-                           else F.col(c) for c in docs.columns])
+    text = F.when(F.col("_spans").isNotNull(), _masked(F.col("text"), F.col("_spans"), mark)).otherwise(F.col("text"))
+    return (rows.join(found, F.expr("_row = _found"), "left")
+            .select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns]))
