@@ -2,8 +2,10 @@
 
 Space is cut into square cells.  A box is sent to every cell that it touches
 and a point to its own, so points only meet what lies near them, in an
-ordinary equi-join that Spark can spread and split.  Distances on the globe use
-cubes in space instead, so that poles and the date line are nothing special.
+ordinary equi-join that Spark can spread and split.  The side that is copied to
+several cells becomes larger than Spark's estimate of it, so these joins ask for a
+merge join and never send it whole to the driver and every executor.  Distances on the
+globe use cubes in space instead, so that poles and the date line are nothing special.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, on: list[str] | None =
              .withColumn("_x", F.explode(xs)).withColumn("_y", F.explode(ys)))
     placed = (points.where(known_position())
               .withColumn("_x", _index("longitude", 180.0, size)).withColumn("_y", _index("latitude", 90.0, size)))
-    return (placed.join(tiles, ["_x", "_y", *(on or [])])
+    return (placed.join(tiles.hint("merge"), ["_x", "_y", *(on or [])])
             .where(F.col("longitude").between(F.col("minx"), F.col("maxx"))
                    & F.col("latitude").between(F.col("miny"), F.col("maxy")))
             .drop("_x", "_y"))
@@ -85,6 +87,6 @@ def points_within(left: DataFrame, right: DataFrame, max_km: float, on: list[str
     for c in names:
         around = around.withColumn(c, F.explode(F.array(*[F.col(c) + i for i in (-1, 0, 1)])))
     around = around.withColumnsRenamed({"latitude": "near_latitude", "longitude": "near_longitude"})
-    return (placed.join(around, [*names, *(on or [])]).drop(*names)
+    return (placed.join(around.hint("merge"), [*names, *(on or [])]).drop(*names)
             .withColumn("distance_km", great_circle_km("latitude", "longitude", "near_latitude", "near_longitude"))
             .where(F.col("distance_km") <= max_km))

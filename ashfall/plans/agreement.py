@@ -25,8 +25,12 @@ def sensor_monitor_agreement(spark: SparkSession, tables_dir: str, max_km: float
     sensors = readings.where(F.col("history_table").isin(SENSOR_TABLES))
     monitors = (readings.where(F.col("history_table") == MONITOR_TABLE)
                 .select("utc_ts", "latitude", "longitude", F.col("unit_id").alias("monitor_id"), F.col("pm25").alias("monitor_pm25")))
+    # stations rarely move: their distances are worked out once for each pair of places, not for every hour
+    places = ["latitude", "longitude"]
+    near = points_within(sensors.select(places).distinct(), monitors.select(places).distinct(), max_km)
+    beside = monitors.withColumnsRenamed({c: f"near_{c}" for c in places})
     # one monitor stays per sensor and time, and partial aggregation drops the others before the shuffle
-    nearest = (points_within(sensors, monitors, max_km, on=["utc_ts"])
+    nearest = (sensors.join(near, places).join(beside, ["utc_ts", *[f"near_{c}" for c in places]])
                .groupBy("history_table", "unit_id", "utc_ts", "pm25")
                .agg(F.min(F.struct("distance_km", "monitor_id", "monitor_pm25")).alias("near")))
     return nearest.groupBy("history_table", "unit_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ashfall.functions import polygons
 from ashfall.operators.clusters import box_clusters
 from ashfall.operators.components import components
-from ashfall.operators.spatial import points_within
+from ashfall.operators.spatial import points_in_boxes, points_within
 from ashfall.plans import detections, exposure, monitors, perimeter_log, plumes, refresh
 from ashfall.sinks.tables import read_current
 from ashfall.sources.tables import SCHEMAS, read_table
@@ -60,6 +60,14 @@ def kilometres(lat1, lon1, lat2, lon2):
     return 6371 * 2 * math.asin(min(1, math.dist(x, y) / 2))
 
 
+@pytest.mark.parametrize("join", [lambda a, b: points_within(a, b, 10.0), points_in_boxes])
+def test_rows_copied_to_many_cells_are_not_broadcast(spark, join, capsys):
+    points = spark.createDataFrame([(1.0, 1.0)], "latitude double, longitude double")
+    boxes = points.selectExpr("0D minx", "0D miny", "90D maxx", "90D maxy")
+    join(points, boxes if join is points_in_boxes else points).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_near_positions_across_the_pole_and_the_date_line(spark):
     rng = random.Random(8)
     spots = [(89.9, 0), (-89.8, 20), (0, 179.9), (45, -180), (30, 10)]
