@@ -30,12 +30,13 @@ def known_position() -> Column:
                       & F.col("longitude").isNotNull(), F.lit(False))
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, on: list[str] | None = None, size: float = 1.0) -> DataFrame:
-    """Every pair of a point (latitude, longitude) and a box (minx, miny, maxx, maxy) around it, edges included.
+def cells(size: float) -> dict[str, Column]:
+    """The square cell of ``size`` degrees that holds a position (latitude, longitude)."""
+    return {"_x": _index("longitude", 180.0, size), "_y": _index("latitude", 90.0, size)}
 
-    ``on`` names further columns in which both sides must be equal; ``size`` is the cell width in
-    degrees.  Points and boxes with a null or NaN number match nothing.
-    """
+
+def points_near_boxes(points: DataFrame, boxes: DataFrame, on: list[str] | None = None, size: float = 1.0) -> DataFrame:
+    """Every pair of a point and a box that touches the point's cell; see ``points_in_boxes``."""
     usable = F.lit(True)
     for c in BOX:
         usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
@@ -43,19 +44,24 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, on: list[str] | None =
     ys = F.sequence(_index("miny", 90.0, size), _index("maxy", 90.0, size))
     tiles = (boxes.where(usable & (F.col("minx") <= F.col("maxx")) & (F.col("miny") <= F.col("maxy")))
              .withColumn("_x", F.explode(xs)).withColumn("_y", F.explode(ys)))
-    placed = (points.where(known_position())
-              .withColumn("_x", _index("longitude", 180.0, size)).withColumn("_y", _index("latitude", 90.0, size)))
-    return (placed.join(tiles.hint("merge"), ["_x", "_y", *(on or [])])
-            .where(F.col("longitude").between(F.col("minx"), F.col("maxx"))
-                   & F.col("latitude").between(F.col("miny"), F.col("maxy")))
-            .drop("_x", "_y"))
+    return points.where(known_position()).withColumns(cells(size)).join(tiles.hint("merge"), ["_x", "_y", *(on or [])]).drop("_x", "_y")
+
+
+def points_in_boxes(points: DataFrame, boxes: DataFrame, on: list[str] | None = None, size: float = 1.0) -> DataFrame:
+    """Every pair of a point (latitude, longitude) and a box (minx, miny, maxx, maxy) around it, edges included.
+
+    ``on`` names further columns in which both sides must be equal; ``size`` is the cell width in
+    degrees.  Points and boxes with a null or NaN number match nothing.
+    """
+    return points_near_boxes(points, boxes, on, size).where(
+        F.col("longitude").between(F.col("minx"), F.col("maxx")) & F.col("latitude").between(F.col("miny"), F.col("maxy")))
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame, on: list[str] | None = None, size: float = 1.0) -> DataFrame:
     """Every pair of a point and a shape (``coords``: MultiPolygon coordinates) that contains it."""
-    bounded = shapes.select("*", *[c.alias(name) for name, c in G.bounds("coords").items()])
-    return (points_in_boxes(points, bounded, on, size)
-            .where(G.contains("coords", "longitude", "latitude")).drop("coords", *BOX))
+    bounded = shapes.select("*", *[c.alias(name) for name, c in G.bounds("coords").items()], G.edges("coords").alias("_edges"))
+    return (points_in_boxes(points, bounded.drop("coords"), on, size)
+            .where(G.edges_contain("_edges", "longitude", "latitude")).drop("_edges", *BOX))
 
 
 def great_circle_km(lat1, lon1, lat2, lon2) -> Column:

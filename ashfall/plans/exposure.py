@@ -2,17 +2,21 @@
 
 Monitor readings are first reduced to one row per unit, time and position:
 snapshots repeat the same readings again and again, and only distinct ones
-count.  What is left meets the shapes cell by cell.
+count.  What a unit reports in one day from one neighbourhood then meets the
+shapes as a whole: most units stand still, and the position of some wavers
+with every report.  Single positions are only looked at where an outline runs
+through the neighbourhood.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions import nan_to_null
-from ..operators.spatial import points_in_boxes, points_in_shapes, points_within
+from ..operators.spatial import cells, known_position, points_in_shapes, points_near_boxes, points_within
+from ..session import staged
 from ..sources.tables import read_table
 from .detections import fire_detects
 from .monitors import reported_readings
@@ -20,6 +24,8 @@ from .outlooks import DEFAULT_AS_OF, current_revisions
 from .plumes import plumes_of, smoke_payloads
 
 PERIMETER_CELL = 0.25  # degrees; fires are far smaller than plumes and outlooks
+NEIGHBOURHOOD = 0.25  # degrees
+SPOT = ["feed", "unit_id", "day", "_bx", "_by"]
 DEFAULT_DAY = "2025-07-20"
 
 
@@ -30,10 +36,55 @@ def unit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("day", F.to_date("utc_ts")))
 
 
-def _exposure(found: DataFrame, key: list[str]) -> DataFrame:
-    """Distinct reading times and the worst AQI per ``key``; a time may occur at several positions."""
-    times = found.groupBy(*key, "utc_ts").agg(F.max("aqi").alias("aqi"))
-    return times.groupBy(*key).agg(F.count(F.lit(1)).alias("readings"), F.max("aqi").alias("worst_aqi"))
+def _places(readings: DataFrame) -> DataFrame:
+    """One row per feed, unit, day and neighbourhood: what was reported there and the sides of its positions.
+
+    ``wavers`` marks more than one position, ``lone`` the only neighbourhood of the day.
+    """
+    hours = readings.groupBy(*SPOT, "utc_ts").agg(
+        F.max("aqi").alias("aqi"), F.min("longitude").alias("west"), F.min("latitude").alias("south"),
+        F.max("longitude").alias("east"), F.max("latitude").alias("north"))
+    places = hours.groupBy(*SPOT).agg(
+        F.collect_list(F.struct("utc_ts", "aqi")).alias("reports"), F.min("west").alias("west"), F.min("south").alias("south"),
+        F.max("east").alias("east"), F.max("north").alias("north"))
+    of_day = Window.partitionBy("feed", "unit_id", "day")
+    return places.withColumns({
+        "longitude": F.col("west"), "latitude": F.col("south"), "lone": F.count(F.lit(1)).over(of_day) == 1,
+        "wavers": (F.col("west") < F.col("east")) | (F.col("south") < F.col("north"))})
+
+
+def _exposure(readings: DataFrame, shapes: DataFrame, key: list[str], holds: Column, cuts: Column) -> DataFrame:
+    """Per shape (``key``), feed and unit: the distinct reading times inside and the worst AQI.
+
+    ``shapes`` have a box, a row for each ``day``, a start and an end.  ``holds`` tells whether a shape has a position
+    inside, ``cuts`` whether its outline may run through the sides of a neighbourhood.
+    """
+    block = cells(NEIGHBOURHOOD)
+    readings = staged(readings.where(known_position()).withColumns({"_bx": block["_x"], "_by": block["_y"]}), "unit-readings")
+    places = staged(_places(readings), "unit-places")
+    who = [*key, "feed", "unit_id"]
+    met = points_near_boxes(places, shapes, on=["day"]).where(
+        (F.col("west") <= F.col("maxx")) & (F.col("east") >= F.col("minx"))
+        & (F.col("south") <= F.col("maxy")) & (F.col("north") >= F.col("miny")))
+    cut = F.col("wavers") & F.coalesce(cuts, F.lit(True))
+    timely = F.filter("reports", lambda r: r["utc_ts"].between(F.col("start_utc"), F.col("end_utc")))
+
+    # a unit that has one neighbourhood while the shape lasts is done; the others' times are put together
+    once = F.col("lone") & (F.to_date("start_utc") == F.to_date("end_utc"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.where(~cut & holds).select(*who, timely.alias("reports")).where(F.size("reports") > 0)
+
+    single = (met.where("wavers").where(cut).drop("latitude", "longitude", "reports")
+              .join(readings.select(*SPOT, "utc_ts", "latitude", "longitude", "aqi"), SPOT)
+              .where(F.col("utc_ts").between(F.col("start_utc"), F.col("end_utc")) & holds)
+              .groupBy(*who, "utc_ts").agg(F.max("aqi").alias("aqi"))
+              .select(*who, F.array(F.struct("utc_ts", "aqi")).alias("reports")))
+    several = (whole(met.where(~once)).union(single).groupBy(*who)
+               .agg(F.flatten(F.collect_list("reports")).alias("reports")))
+    return whole(met.where(once)).union(several).select(
+        *who, F.size(F.array_distinct("reports.utc_ts")).cast("long").alias("readings"),
+        F.array_max("reports.aqi").alias("worst_aqi"))
 
 
 def outlook_monitor_exposure(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -46,20 +97,27 @@ def outlook_monitor_exposure(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     # least and greatest pass over nulls, but a box needs all four bounds
     boxes = boxes.where("has_west and has_east and has_south and has_north").drop(
         "has_west", "has_east", "has_south", "has_north")
-    found = points_in_boxes(unit_readings(spark, tables_dir), boxes, on=["day"])
-    return (_exposure(found, ["outlook_path", "feed", "unit_id", "day"])
-            .select("outlook_path", "feed", "unit_id", F.col("day").alias("forecast_date"), "readings", "worst_aqi"))
+    boxes = boxes.withColumns({"forecast_date": F.col("day"), "start_utc": F.col("day").cast("timestamp"),
+                               "end_utc": F.col("day").cast("timestamp") + F.expr("interval 86399999999 microseconds")})
+    holds = F.col("longitude").between(F.col("minx"), F.col("maxx")) & F.col("latitude").between(F.col("miny"), F.col("maxy"))
+    cuts = ((F.col("west") < F.col("minx")) | (F.col("east") > F.col("maxx"))
+            | (F.col("south") < F.col("miny")) | (F.col("north") > F.col("maxy")))
+    return (_exposure(unit_readings(spark, tables_dir), boxes, ["outlook_path", "forecast_date"], holds, cuts)
+            .select("outlook_path", "feed", "unit_id", "forecast_date", "readings", "worst_aqi"))
 
 
 def plume_monitor_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per smoke plume, the monitors that reported from inside it between its start and end, and their worst AQI."""
     plumes = (plumes_of(smoke_payloads(spark, tables_dir)).where("start_utc <= end_utc")
-              .select("payload_id", "feature_pos", "density", "start_utc", "end_utc", "coords",
+              .select("payload_id", "feature_pos", "density", "start_utc", "end_utc", G.edges("coords").alias("edges"),
+                      *[c.alias(name) for name, c in G.bounds("coords").items()],
                       F.explode(F.sequence(F.to_date("start_utc"), F.to_date("end_utc"))).alias("day")))
-    found = (points_in_shapes(unit_readings(spark, tables_dir), plumes, on=["day"])
-             .where(F.col("utc_ts").between(F.col("start_utc"), F.col("end_utc"))))
-    key = ["payload_id", "feature_pos", "feed", "unit_id", "density"]
-    return _exposure(found, key).select(*key, "readings", "worst_aqi")
+    holds = (F.col("longitude").between(F.col("minx"), F.col("maxx")) & F.col("latitude").between(F.col("miny"), F.col("maxy"))
+             & G.edges_contain("edges", "longitude", "latitude"))
+    cuts = G.edges_cross_box("edges", "west", "south", "east", "north")
+    key = ["payload_id", "feature_pos", "density"]
+    return (_exposure(unit_readings(spark, tables_dir), plumes, key, holds, cuts)
+            .select("payload_id", "feature_pos", "feed", "unit_id", "density", "readings", "worst_aqi"))
 
 
 def perimeter_pieces(perimeters: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 from collections import defaultdict
@@ -130,3 +131,20 @@ def test_points_meet_boxes_and_shapes_across_cells(spark):
     for size in (0.25, 1.0, 50.0):
         assert {(r.p, r.s) for r in points_in_shapes(points, shapes, size=size).collect()} == {(1, "a")}
         assert sorted((r.p, r.b) for r in points_in_boxes(points, boxes, size=size).collect()) == [(1, "b"), (2, "b"), (3, "b")]
+
+
+def test_units_whose_position_wavers_are_met_once_for_each_shape(spark):
+    """Only where an outline runs through its neighbourhood does the position of every report count."""
+    day, noon = dt.date(2025, 7, 1), dt.datetime(2025, 7, 1, 12)
+    readings = spark.createDataFrame(
+        [("f", "u", noon + dt.timedelta(minutes=i // 4), 0.1 + i % 4 * 0.01, 0.1, i, day) for i in range(40)],
+        "feed string, unit_id string, utc_ts timestamp, latitude double, longitude double, aqi bigint, day date")
+    square = "array(array(array(array({0}, {0}), array({1}, {0}), array({1}, {1}), array({0}, {1}))))"
+    shapes = spark.createDataFrame([("around", 0.0, 1.0), ("through", 0.0, 0.115), ("beside", 0.2, 1.0)], "s string, a double, b double").selectExpr(
+        "s", "a minx", "a miny", "b maxx", "b maxy", "date'2025-07-01' day", "timestamp'2025-07-01 12:05' start_utc",
+        "timestamp'2025-07-01 23:00' end_utc", square.format("a", "b") + " coords").withColumn("edges", G.edges("coords"))
+    holds = G.edges_contain("edges", "longitude", "latitude")
+    cuts = G.edges_cross_box("edges", "west", "south", "east", "north")
+    assert [r.s for r in shapes.selectExpr("*", "0.1D west", "0.1D south", "0.1D east", "0.13D north").where(cuts).collect()] == ["through"]
+    found = exposure._exposure(readings, shapes, ["s"], holds, cuts).collect()
+    assert {tuple(r) for r in found} == {("around", "f", "u", 5, 39), ("through", "f", "u", 5, 37)}
