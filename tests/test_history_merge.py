@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ashfall.operators.history import merge
 from ashfall.plans import history as H
+from ashfall.session import tasks_for
 from ashfall.sources.tables import read_table
 
 COLUMNS = ["unit_id", "utc_ts", "raw_pm25", "nowcast", "status", "site_name"]
@@ -194,3 +195,12 @@ def test_a_sync_rewrites_only_the_days_it_touches(spark, sf0001, scratch_dir, gr
     touched = {str(r[0]) for r in source.select(F.unix_date(F.to_date("utc_ts"))).distinct().collect()}
     assert {day for day in after if after[day] != before.get(day)} == touched
     assert set(before) - touched
+
+
+def test_larger_tables_are_merged_in_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks_for(spark, n) for n in (0, 1000, 250_000_000)] == [cores, cores, 1000]
+    stored = spark.createDataFrame([], "unit_id string, utc_ts timestamp, raw_pm25 double, nowcast double, status int, created_at timestamp")
+    source = spark.range(1).selectExpr("id snapshot_id", "'u' unit_id", "timestamp'2025-07-01' utc_ts", "1D raw_pm25", "1D nowcast", "0 status")
+    result = merge(stored, source, [c for c in stored.columns if c != "created_at"], F.current_timestamp(), parts=7)
+    assert result.history.rdd.getNumPartitions() == 7
