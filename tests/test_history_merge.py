@@ -69,6 +69,14 @@ def test_counts(outcome):
     assert counts == {1: (1, 2, 1, 1, False), 2: (0, 0, 0, 0, True), 3: (0, 1, 0, 0, False)}
 
 
+def test_screening_and_merge_share_one_shuffle_by_key(outcome):
+    history = outcome.history
+    history.collect()
+    final_plan = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_key = [line for line in final_plan.splitlines() if "REPARTITION" in line]
+    assert sum("ReusedExchange" not in line for line in by_key) == 1
+
+
 def _same(a, b) -> bool:
     a_missing = a is None or (isinstance(a, float) and math.isnan(a))
     b_missing = b is None or (isinstance(b, float) and math.isnan(b))
