@@ -88,6 +88,17 @@ def test_tree_dissolve_equals_single_union(spark, sf001):
         assert deep[k] == pytest.approx(wide[k], rel=1e-9, abs=1e-12)
 
 
+def test_unions_are_simplified_one_fire_at_a_time(spark):
+    line = [[0, 0], [1, 0.000001], [2, 0], [2, 1], [0, 1], [0, 0]]
+    pieces = spark.createDataFrame([("a", json.dumps([[line]])), ("a", json.dumps([[[[5, 5], [6, 5], [6, 6], [5, 5]]]]))],
+                                   "fire_id string, coords string")
+    fires = dissolve(pieces, ["fire_id"], simplified=True)
+    row = fires.first()
+    assert row.simplified == P.dump_multipolygon(P.simplify(P.parse_multipolygon(row.coords), SIMPLIFY_TOLERANCE))
+    assert len(row.simplified) < len(row.coords)
+    assert "ArrowEvalPython" not in fires._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dissolve_laws_on_perimeters(spark, sf001):
     """Union area lies between the largest piece and the sum of the pieces.
 
