@@ -139,3 +139,9 @@ def test_exclusion_lists_remove_their_units(spark, sf0001, scratch_dir):
     assert len(rows) == sum(everything)
     monitors.run_kept_readings(spark, sf0001, scratch_dir)
     assert read_current(spark, f"{scratch_dir}/kept_readings").count() == sum(r.excluded_by is None for r in rows)
+
+
+def test_newest_snapshot_is_chosen_in_the_scan(spark, sf0001):
+    raw = read_table(spark, sf0001, "purple_rows")
+    newest = monitors.latest_snapshot(monitors.purple_air_readings(spark, sf0001), raw)
+    assert "EqualTo(snapshot_id," in newest._jdf.queryExecution().executedPlan().toString()
